@@ -51,13 +51,18 @@ def ratio(numerator: Column, denominator: Column, dtype: str) -> Column:
     return (numerator.cast("decimal(20,0)") / denominator.cast("decimal(20,0)")).cast(dtype)
 
 
-def enrolment_measures(logs: DataFrame) -> DataFrame:
+def enrolment_measures(logs: DataFrame, strict: bool = True) -> DataFrame:
     """All per-enrolment measures in one aggregation of the logs.
 
     Repeated rows count each time. Columns unused by a caller are pruned
-    from the aggregation by Catalyst.
+    from the aggregation by Catalyst. ``strict`` fails the job on a NULL
+    student or course id; otherwise such rows are left out.
     """
-    student, course = enrolment_key(logs)
+    if strict:
+        student, course = enrolment_key(logs)
+    else:
+        logs = logs.where(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
+        student, course = F.col("userid").alias("student_id"), F.col("courseid").alias("course_id")
     level = case_label("leveled", labels.EDUCATION_LEVEL, labels.UNKNOWN)
     base = case_label("name_osno", labels.EDUCATION_BASE, labels.UNKNOWN)
     # Latest week first (NULL latest); ties to the greatest codes, NULL greatest.
@@ -211,8 +216,11 @@ def insert_new_enrolments(snapshot: DataFrame, logs: DataFrame,
 
 
 def update_mart_measures(snapshot: DataFrame, logs: DataFrame) -> DataFrame:
-    """Overwrite totals, weekly average and peak week where the logs hold the key."""
-    fresh = enrolment_measures(logs).select(
+    """Overwrite totals, weekly average and peak week where the logs hold the key.
+
+    Log rows without a full key cannot match a stored row and are ignored.
+    """
+    fresh = enrolment_measures(logs, strict=False).select(
         *MART_KEY, *[t for t, _ in MART_TOTALS], "avg_weekly_events", "peak_activity_week",
         F.lit(True).alias("_matched"))
     cols = [t for t, _ in MART_TOTALS] + ["avg_weekly_events", "peak_activity_week"]
