@@ -66,8 +66,9 @@ def unquote(raw: Column) -> Column:
 def split_fields(recs: DataFrame) -> DataFrame:
     """Records of exactly 22 well-quoted fields as 22 text columns."""
     ok = recs.where(F.col("well_quoted") & (F.size("fields") == FIELD_COUNT))
-    return ok.select(*SOURCE_COLUMNS, *[unquote(F.col("fields")[i]).alias(name)
-                                        for i, name in enumerate(schemas.USER_LOGS_NAMES)])
+    vals = ok.select(*SOURCE_COLUMNS, F.transform("fields", unquote).alias("_vals"))
+    return vals.select(*SOURCE_COLUMNS, *[F.col("_vals")[i].alias(name)
+                                          for i, name in enumerate(schemas.USER_LOGS_NAMES)])
 
 
 def stage_raw(lines: DataFrame) -> DataFrame:
@@ -75,15 +76,15 @@ def stage_raw(lines: DataFrame) -> DataFrame:
     return split_fields(records(lines)).drop("received_at")
 
 
-def _typed(name: str, kind: str) -> tuple[Column, str | None]:
-    c = F.col(name)
-    if kind == "int":
-        return as_int(c), "integer"
-    if kind == "double":
-        return as_decimal_comma(c), "decimal"
-    if kind == "date":
-        return as_dmy_date(c), "date"
-    return c, None
+_INT_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "int"]
+_DEC_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "double"]
+_DATE_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "date"]
+_RULE = {"int": "integer", "double": "decimal", "date": "date"}
+
+
+def _parse_all(vals: Column, positions: list[int], parse) -> Column:
+    """``parse`` applied to the fields at ``positions``, as one array."""
+    return F.transform(F.array(*[F.lit(p) for p in positions]), lambda p: parse(vals[p]))
 
 
 def typed_records(lines: DataFrame) -> DataFrame:
@@ -93,37 +94,59 @@ def typed_records(lines: DataFrame) -> DataFrame:
     ``width`` for a field count other than 22, else the rule (``integer``,
     ``decimal``, ``date``) of the first failing field, named in
     ``column_name``. A NULL field never fails.
+
+    Fields are parsed as arrays with one lambda per rule, which keeps the
+    generated code small however many columns share a rule.
     """
     recs = records(lines)
-    fields = recs.select(
-        *SOURCE_COLUMNS, "well_quoted", F.size("fields").alias("_width"),
-        *[F.when(F.col("well_quoted") & (F.size("fields") == FIELD_COUNT),
-                 unquote(F.col("fields")[i])).alias(name)
-          for i, name in enumerate(schemas.USER_LOGS_NAMES)])
-    typed, failure = [], None
-    for name, kind in schemas.USER_LOGS_COLUMNS:
-        value, rule = _typed(name, kind)
-        typed.append(value.alias(name))
-        if rule is not None:
-            fails = F.col(name).isNotNull() & value.isNull()
-            step = F.when(fails, F.struct(F.lit(rule).alias("reason"),
-                                          F.lit(name).alias("column_name")))
-            failure = step if failure is None else F.coalesce(failure, step)
-    shape = (F.when(~F.col("well_quoted"), F.struct(F.lit("quote").alias("reason"),
-                                                    F.lit(None).cast("string").alias("column_name")))
-             .when(F.col("_width") != FIELD_COUNT,
-                   F.struct(F.lit("width").alias("reason"),
-                            F.lit(None).cast("string").alias("column_name"))))
-    first = F.coalesce(shape, failure)
-    return fields.select(*SOURCE_COLUMNS, *typed, first.alias("_failure")).select(
+    shaped = recs.select(
+        *SOURCE_COLUMNS,
+        F.when(~F.col("well_quoted"), F.lit("quote"))
+        .when(F.size("fields") != FIELD_COUNT, F.lit("width")).alias("_shape"),
+        F.when(F.col("well_quoted") & (F.size("fields") == FIELD_COUNT),
+               F.transform("fields", unquote)).alias("_vals"))
+    vals = F.col("_vals")
+    parsed = shaped.select(
+        *SOURCE_COLUMNS, "_shape", "_vals",
+        _parse_all(vals, _INT_POS, as_int).alias("_ints"),
+        _parse_all(vals, _DEC_POS, as_decimal_comma).alias("_decs"),
+        _parse_all(vals, _DATE_POS, as_dmy_date).alias("_dates"))
+    typed_of = {}
+    for arr, positions in (("_ints", _INT_POS), ("_decs", _DEC_POS), ("_dates", _DATE_POS)):
+        for k, pos in enumerate(positions):
+            typed_of[pos] = F.col(arr)[k]
+    # The first failing field: a non-NULL text whose typed value is NULL.
+    checks = F.array(*[
+        F.when(vals[pos].isNotNull() & typed_of[pos].isNull(),
+               F.struct(F.lit(_RULE[kind]).alias("reason"), F.lit(name).alias("column_name")))
+        for pos, (name, kind) in enumerate(schemas.USER_LOGS_COLUMNS) if pos in typed_of])
+    first_bad = F.get(F.filter(checks, lambda c: c.isNotNull()), 0)
+    out = []
+    for pos, (name, kind) in enumerate(schemas.USER_LOGS_COLUMNS):
+        out.append((typed_of[pos] if pos in typed_of else vals[pos]).alias(name))
+    checked = parsed.select(*SOURCE_COLUMNS, *out, "_shape", first_bad.alias("_first"))
+    return checked.select(
         *SOURCE_COLUMNS, *schemas.USER_LOGS_NAMES,
-        F.col("_failure.reason").alias("reason"), F.col("_failure.column_name").alias("column_name"))
+        F.coalesce(F.col("_shape"), F.col("_first.reason")).alias("reason"),
+        F.when(F.col("_shape").isNull(), F.col("_first.column_name")).alias("column_name"))
+
+
+def rows_where(df: DataFrame, columns: list[str], condition: str) -> DataFrame:
+    """``columns`` of the rows where boolean expression ``condition`` holds.
+
+    Filtering through a generator keeps the optimizer from copying the
+    parsing expressions behind ``columns`` into the filter condition, where
+    they would be evaluated again for every reference.
+    """
+    entry = F.struct(*[F.col(c) for c in columns], F.expr(condition).alias("_keep"))
+    kept = df.select(F.inline(F.filter(F.array(entry), lambda e: e["_keep"])))
+    return kept.select(*columns)
 
 
 def line_errors(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, reason, column_name`` of every bad record."""
-    return (typed_records(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason", "column_name"))
+    return rows_where(typed_records(lines), ["file_name", "line_no", "reason", "column_name"],
+                      "reason IS NOT NULL")
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
@@ -144,7 +167,7 @@ def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     otherwise shuffle-joins it with skewed files split.
     """
     typed = typed_records(lines)
-    bad = typed.where(F.col("reason").isNotNull()).select("file_name").distinct()
+    bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct()
     good = typed.join(bad, ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES
     return good.select(*cols)
