@@ -34,6 +34,19 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores if it has fewer partitions.
+
+    For CPU-heavy row-wise work (text parsing) on an input stored as a few
+    large row groups. Inputs that already arrive in enough partitions, as
+    any large table does, are returned unchanged, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    how: str = "inner") -> DataFrame:
     """Join a fact to a dimension on differently named keys.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.functions.parsing import as_decimal_comma, as_dmy_date, as_int
+from coursepulse.operators.relational import reuse, spread
 
 HEADER = ",".join(schemas.USER_LOGS_NAMES)
 FIELD_COUNT = len(schemas.USER_LOGS_NAMES)
@@ -46,7 +47,7 @@ def records(lines: DataFrame) -> DataFrame:
     Adds ``text`` (the cleaned line), ``well_quoted`` and ``fields``: the
     field texts as written, quotes included (NULL entries never occur).
     """
-    cleaned = lines.select(*SOURCE_COLUMNS, clean_line(lines).alias("text"))
+    cleaned = spread(lines).select(*SOURCE_COLUMNS, clean_line(lines).alias("text"))
     data = cleaned.where((F.col("line_no") != 1) & (F.col("text") != "")
                          & (F.col("text") != HEADER))
     return data.select(
@@ -58,7 +59,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def unquote(raw: Column) -> Column:
     """The text of a raw field: NULL when bare empty, quotes undone."""
-    inner = F.replace(F.regexp_extract(raw, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return (F.when(raw == "", F.lit(None).cast("string"))
             .when(F.startswith(raw, F.lit('"')), inner).otherwise(raw))
 
@@ -164,9 +165,10 @@ def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
 
     The per-file verdict is an aggregate with one row per rejected file.
     Adaptive execution broadcasts it once its measured size is small, and
-    otherwise shuffle-joins it with skewed files split.
+    otherwise shuffle-joins it with skewed files split. The typed records
+    feed both the verdict and the output, so they are parsed once and kept.
     """
-    typed = typed_records(lines)
+    typed = reuse(typed_records(lines))
     bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct()
     good = typed.join(bad, ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES
