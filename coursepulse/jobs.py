@@ -113,6 +113,11 @@ def mart_consistency_by_course(spark: SparkSession, tables_dir: str) -> DataFram
     return mart.mart_consistency_by_course(_t(spark, tables_dir).user_logs)
 
 
+def enrolment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every per-enrolment measure of the mart, with logged and active weeks."""
+    return reports.enrolment_profile(_t(spark, tables_dir).user_logs)
+
+
 def insert_new_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return mart.insert_new_enrolments(t.performance_snapshot, t.user_logs)

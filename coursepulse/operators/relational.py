@@ -8,17 +8,27 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is sent whole to every task.
+# Largest dimension that is sent whole to every task, in rows and in bytes.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df``'s optimized plan (from file sizes; no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to
-    the planner, which shuffles both sides and splits skewed keys (AQE).
-    Meant for stored dimension tables, whose count is cheap.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven small.
+
+    The plan's size estimate, which for a stored table is the size of its
+    files, decides first without running anything. Otherwise at most
+    ``max_rows + 1`` rows are counted. A larger side is left to the planner,
+    which shuffles both sides and splits skewed keys (AQE).
     """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
