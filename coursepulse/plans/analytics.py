@@ -76,8 +76,8 @@ def _grade_pipeline():
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + ["log_events"] + [f"{c}_ix" for c in LABEL_FEATURES],
         outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60,
-                                    maxDepth=8, seed=7)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30,
+                                    maxDepth=7, seed=7)
     return Pipeline(stages=[*indexers, assembler, forest])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.functions.parsing import as_decimal_comma, as_dmy_date, as_int, strict
-from coursepulse.operators.relational import key_violations, profile_columns
+from coursepulse.operators.relational import broadcast_if_small, key_violations, profile_columns
 
 LOG_GRAIN = ["userid", "courseid", "num_week"]
 
@@ -42,8 +42,7 @@ def department_key_check(departments: DataFrame) -> DataFrame:
     """One row per department row and problem: NULL or repeated id, bad name."""
     ids = departments.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"))
-    # The dimension is small; its per-id counts are broadcast back.
-    j = departments.join(F.broadcast(ids), ["id"], "left")
+    j = departments.join(broadcast_if_small(ids), ["id"], "left")
     name = F.col("name")
     problems = F.array(
         F.when(F.col("id").isNull(), F.lit("null_id")),
