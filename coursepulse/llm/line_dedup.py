@@ -7,7 +7,7 @@ joins confirmed pairs to groups. Only the first line of a group stays.
 
 Everything runs in built-in functions. One hash per shingle serves the whole
 signature: with the hashes on a circle, the first one at or after each of
-``slots`` fixed points is a MinHash value (one-permutation hashing with
+several fixed points is a MinHash value (one-permutation hashing with
 rotation), so a sorted array yields the signature in a single walk.
 """
 
@@ -22,23 +22,31 @@ from coursepulse.llm.storage import settle
 _HASH_BITS = 62
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def line_shingles(line: Column, width: int) -> Column:
     """Distinct hashes of the ``width`` characters from each word's start."""
-    words = F.split(line, " ")
-    starts = F.transform(words, lambda w, i: F.xxhash64(F.substring(
-        F.concat_ws(" ", w, F.get(words, i + 1)), 1, width)).bitwiseAND((1 << _HASH_BITS) - 1))
-    return F.array_distinct(starts)
+    return _bound(F.split(line, " "), lambda words: F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(
+        F.substring(F.concat_ws(" ", w, F.get(words, i + 1)), 1, width)).bitwiseAND((1 << _HASH_BITS) - 1))))
+
 
+def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:
+    """One hash per band of MinHash values of a set of hashes."""
+    slots = bands * rows_per_band
+    slot_bits = _HASH_BITS - slots.bit_length() + 1
 
-def signature(shingles: Column, slots: int) -> Column:
-    """MinHash values of a set of hashes, one per slot."""
-    step = (1 << _HASH_BITS) // slots
-    # Each hash answers for the points between its predecessor and itself.
-    walked = F.transform(F.array(F.sort_array(shingles)), lambda s: F.concat(
-        F.flatten(F.transform(s, lambda h, i: F.array_repeat(h, (
-            F.floor(h / step) - F.coalesce(F.floor(F.get(s, i - 1) / step), F.lit(-1))).cast("int")))),
-        F.array_repeat(F.get(s, F.lit(0)), slots)))
-    return F.slice(F.get(walked, F.lit(0)), 1, slots)
+    def slot(h: Column) -> Column:
+        return F.shiftright(h, slot_bits)
+
+    # Each hash answers for the slots between its predecessor and itself.
+    def values(s: Column) -> Column:
+        own = F.flatten(F.transform(s, lambda h, i: F.array_repeat(h, (slot(h) - F.coalesce(slot(F.get(s, i - 1)), F.lit(-1))).cast("int"))))
+        return F.concat(own, F.array_repeat(F.get(s, F.lit(0)), 1 << (_HASH_BITS - slot_bits)))
+    return _bound(_bound(F.sort_array(shingles), values), lambda v: F.array(*[
+        F.xxhash64(F.lit(b), *[F.get(v, F.lit(b * rows_per_band + r)) for r in range(rows_per_band)]) for b in range(bands)]))
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -48,15 +56,14 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_chars: int, width: int,
                    bands: int, rows_per_band: int, percent: int) -> DataFrame:
     """``line_key, first_id, first_at`` of every line with an equal or near copy."""
-    lines = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars)
-    distinct = settle(lines.groupBy(F.xxhash64("line").alias("key"))
-                      .agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")))
-    hashed = distinct.select("key", signature(line_shingles(F.col("line"), width), bands * rows_per_band).alias("s"))
-    band = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("s", b * rows_per_band + 1, rows_per_band)))
-    banded = hashed.select("key", F.explode(band).alias("band"))
-    shingles = distinct.select("key", line_shingles(F.col("line"), width).alias("set"))
-
+    lines = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars).withColumn("key", F.xxhash64("line"))
+    distinct = settle(lines.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")))
+    banded = lines.select("key", F.explode(band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band)).alias("band"))
     def similar(pairs: DataFrame) -> DataFrame:
+        pairs = settle(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        texts = lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+        shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
         both = (pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b"))
         common = F.size(F.array_intersect("a_set", "b_set"))
         return settle(both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
@@ -83,7 +90,7 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 40,
-                        width: int = 8, bands: int = 12, rows_per_band: int = 3, percent: int = 80) -> DataFrame:
+                        width: int = 8, bands: int = 8, rows_per_band: int = 3, percent: int = 80) -> DataFrame:
     """``documents`` with repeated lines removed from their texts.
 
     A line is removed when an equal line, or one linked to it by character
