@@ -58,19 +58,18 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
     """``line_key, first_id, first_at`` of every line with an equal or near copy."""
     lines = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars).withColumn("key", F.xxhash64("line"))
     distinct = settle(lines.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")))
-    banded = lines.select("key", F.explode(band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band)).alias("band"))
+    banded = lines.select("key", F.explode(band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band)).alias("band")).repartition("band")
+    ends = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
+    shared = settle(banded.join(ends.select("band", "hub"), "band"))
+    texts = lines.select("key", "line").join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
+
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = settle(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        texts = lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"])
-        shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
         both = (pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b"))
         common = F.size(F.array_intersect("a_set", "b_set"))
         return settle(both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
 
     # First every line meets one line of each band, which joins large groups of copies ...
-    ends = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    shared = settle(banded.join(ends.select("band", "hub"), "band"))
     first_links = similar(shared.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct())
     # ... then all pairs of a band that are still apart.
     parts = connected_components(first_links).withColumnRenamed("node", "key")
