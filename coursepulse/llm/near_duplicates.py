@@ -27,11 +27,10 @@ from coursepulse.llm.components import connected_components
 from coursepulse.llm.storage import settle
 from coursepulse.llm.words import hash_shingles, hash_words, mix, slices
 
-# Only shingles in this part of the hash range are counted; the prefixes of
-# all but very short texts lie within it. Others come last in every order.
-_COUNTED = np.uint64(int(0.4 * 2**32))
-_SLOT_SHIFT = np.uint64(5)
-_SLOTS = int(_COUNTED >> _SLOT_SHIFT) + 1
+# Shingles are counted by the upper half of their hash; neighbours share a bit.
+_UPPER = np.uint64(32)
+_SLOT_SHIFT = np.uint64(6)
+_SLOTS = 1 << 26
 # Shingles in more texts than this sort last.
 _COMMON = 32
 _ORDERS = 2
@@ -74,13 +73,12 @@ def _shingle_bitmaps(docs: DataFrame, size: int, total: int) -> tuple[np.ndarray
         def flush():
             values, repeats = np.unique(np.concatenate(held), return_counts=True)
             values = np.repeat(values, np.minimum(repeats, _COMMON + 1))
-            edges = np.searchsorted(values, np.arange(parts + 1, dtype=np.uint64) * _COUNTED // np.uint64(parts))
+            edges = np.searchsorted(values, np.arange(parts + 1, dtype=np.uint64) * np.uint64(1 << 32) // np.uint64(parts))
             blobs = [values[a:b].astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
             return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(blobs, pa.binary())],
                                               ["part", "tokens"])
         for _, sets in _distinct_shingles(batches, size):
-            upper = np.concatenate(sets) >> np.uint64(32)
-            held.append(upper[upper < _COUNTED])
+            held.append(np.concatenate(sets) >> _UPPER)
             count += len(held[-1])
             if count > 2_000_000:
                 yield flush()
@@ -107,7 +105,7 @@ def _shingle_bitmaps(docs: DataFrame, size: int, total: int) -> tuple[np.ndarray
                                                  ["low", "repeated", "common"])
 
     packed = docs.mapInArrow(pack, "part int, tokens binary").repartition(parts, "part")
-    bitmaps = np.zeros((2, _SLOTS // 8 + 1), np.uint8)
+    bitmaps = np.zeros((2, _SLOTS // 8), np.uint8)
     for row in packed.mapInArrow(count, "low long, repeated binary, common binary").toLocalIterator():
         for bitmap, own in zip(bitmaps, (row.repeated, row.common)):
             bitmap[row.low:row.low + len(own)] |= np.frombuffer(bytes(own), np.uint8)
@@ -115,14 +113,11 @@ def _shingle_bitmaps(docs: DataFrame, size: int, total: int) -> tuple[np.ndarray
 
 
 def _classes(tokens: np.ndarray, repeated: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """0: in one text only, 1: in several, 2: in many, 3: not counted."""
-    upper = tokens >> np.uint64(32)
-    counted = upper < _COUNTED
-    slot = np.where(counted, upper >> _SLOT_SHIFT, np.uint64(0)).astype(np.int64)
+    """0: in one text only, 1: in several, 2: in many."""
+    slot = (tokens >> (_UPPER + _SLOT_SHIFT)).astype(np.int64)
     mask = np.uint8(128) >> (slot % 8).astype(np.uint8)
-    several = (repeated[slot // 8] & mask) > 0
-    many = (common[slot // 8] & mask) > 0
-    return np.where(counted, several.astype(np.uint64) + many, np.uint64(3))
+    several, many = [(bitmap[slot // 8] & mask) > 0 for bitmap in (repeated, common)]
+    return several.astype(np.uint64) + many
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, bitmaps) -> DataFrame:
