@@ -1,8 +1,9 @@
-"""Parsing text fields into typed values.
+r"""Parsing text fields into typed values.
 
 Each rule comes as a validity test and a conversion, both plain Column
 expressions, so they run inside whole-stage code generation. Strict rules
-are guarded by a pattern first: Spark's casts alone accept too much
+are guarded by a pattern first, which ends in ``\z`` because ``$`` would
+also match before a final line end: Spark's casts alone accept too much
 (``"1d"`` casts to a double, a tab pads an integer).
 """
 
@@ -12,16 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional spaces around an optional sign and digits.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Decimal text once commas became points: sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# The same with optional surrounding spaces (older term).
-PADDED_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# The same with optional leading spaces (older term).
+PADDED_DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)?\z"
 # Day.month.year with one or two digits for day and month.
-DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 DATE_FORMAT = "d.M.yyyy"
 # Lenient number: point decimal with an optional exponent.
-LENIENT_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+LENIENT_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,11 +35,6 @@ def as_int(c: Column | str) -> Column:
     return F.when(c.rlike(INT_PATTERN), F.trim(c).try_cast("int"))
 
 
-def is_int(c: Column | str) -> Column:
-    """True when non-NULL text is a valid 32-bit integer."""
-    return as_int(c).isNotNull()
-
-
 def decimal_comma_text(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit(","), F.lit("."))
 

@@ -209,8 +209,8 @@ def peak_week_by_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_log_rows(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
-    from coursepulse.operators.relational import sample_rows
-    return sample_rows(_t(spark, tables_dir).user_logs, n, seed)
+    from coursepulse.operators.relational import FILE_PLACE, sample_rows
+    return sample_rows(_t(spark, tables_dir).user_logs, n, seed, FILE_PLACE)
 
 
 def top_courses_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is sent whole to every task, in rows and in bytes.
-BROADCAST_MAX_ROWS = 1_000_000
+from coursepulse.session import ensure_checkpoint_dir
+
+# Largest dimension that is sent whole to every task.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
@@ -18,30 +18,24 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its plan's size estimate is small.
 
-    The plan's size estimate, which for a stored table is the size of its
-    files, decides first without running anything. Otherwise at most
-    ``max_rows + 1`` rows are counted. A larger side is left to the planner,
-    which shuffles both sides and splits skewed keys (AQE).
+    For a stored table that is the size of its files. A larger side is left to
+    the planner, which shuffles both sides and splits skewed keys (AQE).
     """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` once computed, for plans that read it more than once.
+    """Compute ``df`` once, for plans that read it more than once.
 
-    Branches of one plan that prune a shared aggregate differently cannot
-    share its shuffle, so without this the input would be scanned again.
-    Lost blocks are recomputed from lineage.
+    The rows go to the shared checkpoint folder and belong to this DataFrame
+    alone, so a later call over the same path reads the files that are there
+    by then. Spark's cache would match the equal plan and return old rows.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -102,13 +96,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+# Where a row stands in the files behind a DataFrame.
+FILE_PLACE = ("_metadata.file_name", "_metadata.row_index")
+
+
+def sample_rows(df: DataFrame, n: int, seed: int, place: Sequence[str] = ()) -> DataFrame:
     """``n`` rows drawn uniformly without replacement; same seed, same rows.
 
-    Every row gets a seeded random number and the ``n`` smallest win, which
-    Spark computes as a distributed top-k.
+    Every row gets a random number and the ``n`` smallest win, which Spark
+    computes as a distributed top-k. With ``place``, columns that tell rows
+    apart, the number is a hash of them and the seed, and the draw does not
+    depend on how the input is split into tasks.
     """
-    return df.orderBy(F.rand(seed)).limit(n)
+    return df.orderBy(F.xxhash64(F.lit(seed), *place) if place else F.rand(seed)).limit(n)
 
 
 def filter_by_scalar(df: DataFrame, column: str, one_row: DataFrame, value: str) -> DataFrame:

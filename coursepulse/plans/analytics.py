@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse import labels
+from coursepulse.operators.relational import reuse
 from coursepulse.operators.stats import mann_whitney, pearson, spearman
 from coursepulse.plans.charts import BOX_METRICS, department_size_vs_grade, funding_values
 from coursepulse.plans.mart import enrolment_measures
@@ -96,7 +97,7 @@ def grade_from_activity(logs: DataFrame) -> DataFrame:
     accuracy and the majority-grade share are logged.
     """
     features = enrolment_features(logs)
-    features.persist()
+    features = reuse(features)
     model = grade_model(features)
     scored = model.transform(features)
     predicted = F.col("prediction").cast("int")
@@ -150,7 +151,7 @@ def activity_clusters(logs: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
         share("total_quiz_views").alias("quiz_share"),
         share("total_submissions").alias("submission_share"),
         share("total_course_views").alias("course_view_share"))
-    feats.persist()
+    feats = reuse(feats)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic (overflow and division by zero
@@ -49,7 +46,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse is shared storage too.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
     return root.rstrip("/")
 
 
@@ -59,8 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder name below the shared root for one run."""
-    return os.path.join(shared_root(spark), "coursepulse", purpose, uuid.uuid4().hex)

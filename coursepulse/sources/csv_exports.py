@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.functions.parsing import as_decimal_comma, as_dmy_date, as_int
-from coursepulse.operators.relational import reuse, spread
+from coursepulse.operators.relational import spread
 
 HEADER = ",".join(schemas.USER_LOGS_NAMES)
 FIELD_COUNT = len(schemas.USER_LOGS_NAMES)
@@ -28,7 +28,7 @@ BOM = "﻿"
 # One field: a quoted field with doubled quotes inside, or bare text without
 # commas or quotes. Possessive quantifiers keep long fields from recursing.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf",({_FIELD})"
 
 # File name, its line number and arrival time travel with every record.
@@ -38,7 +38,7 @@ SOURCE_COLUMNS = ["file_name", "line_no", "received_at"]
 def clean_line(lines: DataFrame) -> Column:
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + BOM, "")) \
         .otherwise(F.col("line"))
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -165,10 +165,11 @@ def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
 
     The per-file verdict is an aggregate with one row per rejected file.
     Adaptive execution broadcasts it once its measured size is small, and
-    otherwise shuffle-joins it with skewed files split. The typed records
-    feed both the verdict and the output, so they are parsed once and kept.
+    otherwise shuffle-joins it with skewed files split. Lines are parsed once
+    for the verdict and once for the output: keeping every typed row of a
+    large export in between would fill the executors' disks.
     """
-    typed = reuse(typed_records(lines))
+    typed = typed_records(lines)
     bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct()
     good = typed.join(bad, ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES

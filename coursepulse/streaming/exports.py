@@ -7,9 +7,9 @@ micro-batches. Three streaming queries build on that:
 
 * ``start_ingest``: parses each micro-batch, rejects whole files with a bad
   line, appends accepted typed rows and lists rejected files. Each batch
-  writes its own partition ``batch_id=<n>`` with overwrite, so a replayed
-  batch replaces its earlier attempt; files already loaded by an earlier
-  batch are skipped, so a file name loads at most once.
+  publishes its own partition ``batch_id=<n>`` in one step, and a repeated
+  batch leaves a published partition alone, so streams that read the typed
+  rows see them once. A file name loads at most once, also within a batch.
 * ``start_weekly_activity``: a stateful aggregation over the typed rows,
   published as a snapshot per batch.
 * ``start_enrolment_totals``: per-enrolment totals in the state store;
@@ -36,24 +36,34 @@ TYPED_STREAM = T.StructType(
      T.StructField("batch_id", T.LongType())])
 
 
+# By default a stream skips files much older than the newest one it has seen.
+ANY_AGE = "36500d"
+
+
 def export_lines(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     """The landed export lines as a stream, oldest files first."""
     return (spark.readStream.schema(schemas.EXPORT_LINES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+            .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else None
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, typed_dir: str, rejected_dir: str) -> None:
     """Load one micro-batch of export lines; safe to run again for a batch id."""
     spark = batch.sparkSession
+    batch = batch.dropDuplicates(["file_name", "line_no"])
+    (csv_exports.rejected_files(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(rejected_dir))
+    if _exists(spark, f"{typed_dir}/batch_id={batch_id}"):
+        return
     accepted = csv_exports.accepted_records(batch, keep_source=True)
     earlier = _existing(spark, typed_dir, TYPED_STREAM)
     if earlier is not None:
@@ -62,9 +72,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, typed_dir: str, rejected_dir:
     (accepted.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(typed_dir))
-    (csv_exports.rejected_files(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(rejected_dir))
 
 
 def start_ingest(spark: SparkSession, landing: str, typed_dir: str, rejected_dir: str,
@@ -84,7 +91,7 @@ def typed_rows(spark: SparkSession, typed_dir: str) -> DataFrame:
 
 
 def _typed_stream(spark: SparkSession, typed_dir: str) -> DataFrame:
-    return spark.readStream.schema(TYPED_STREAM).parquet(typed_dir)
+    return spark.readStream.schema(TYPED_STREAM).option("maxFileAge", ANY_AGE).parquet(typed_dir)
 
 
 def start_weekly_activity(spark: SparkSession, typed_dir: str, result_root: str,
