@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
-from coursepulse.llm.storage import settle
+from coursepulse.llm.storage import sent_if_small, settle
 
 _HASH_BITS = 62
 
@@ -61,7 +61,8 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
     banded = lines.select("key", F.explode(band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band)).alias("band")).repartition("band")
     ends = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     shared = settle(banded.join(ends.select("band", "hub"), "band"))
-    texts = lines.select("key", "line").join(shared.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    candidates = sent_if_small(settle(shared.select("key").distinct()))
+    texts = lines.select("key", "line").join(candidates, "key", "left_semi").dropDuplicates(["key"])
     shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 40,
-                        width: int = 8, bands: int = 8, rows_per_band: int = 3, percent: int = 80) -> DataFrame:
+                        width: int = 8, bands: int = 12, rows_per_band: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with repeated lines removed from their texts.
 
     A line is removed when an equal line, or one linked to it by character
@@ -102,9 +103,12 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     repeats = settle(repeated_lines(documents, id_column, text_column, min_chars, width, bands, rows_per_band, percent))
     own = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars)
-    doomed = (own.select("id", "at", F.xxhash64("line").alias("line_key")).join(repeats, "line_key")
-              .where("id <> first_id OR at <> first_at").groupBy("id").agg(F.collect_set("at").alias("_dropped")))
-    joined = documents.join(doomed.withColumnRenamed("id", id_column), id_column, "left")
+    doomed = settle(own.select("id", "at", F.xxhash64("line").alias("line_key")).join(sent_if_small(repeats), "line_key")
+                    .where("id <> first_id OR at <> first_at").select("id", "at"))
+    dropped = doomed.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", id_column)
+    # Few dropped lines are also few documents with short lists.
+    few = doomed.limit(1_000_001).count() <= 1_000_000
+    joined = documents.join(F.broadcast(dropped) if few else dropped, id_column, "left")
     lines = F.split(text_column, "\n")
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     text = F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(left)

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.session import ensure_checkpoint_dir, shared_root
 
@@ -25,6 +26,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_small(settled: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark a settled table of narrow rows for broadcast if it is short.
+
+    A longer one is joined by shuffle. Counting reads the stored rows only.
+    """
+    return F.broadcast(settled) if settled.limit(most_rows + 1).count() <= most_rows else settled
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name on shared storage."""
     return os.path.join(shared_root(spark), "corpus", f"{purpose}-{uuid.uuid4().hex}")
