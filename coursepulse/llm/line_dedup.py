@@ -36,7 +36,7 @@ def line_shingles(line: Column, width: int) -> Column:
 def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:
     """One hash per band of MinHash values of a set of hashes."""
     slots = bands * rows_per_band
-    slot_bits = _HASH_BITS - slots.bit_length() + 1
+    slot_bits = _HASH_BITS - slots.bit_length()
 
     def slot(h: Column) -> Column:
         return F.shiftright(h, slot_bits)
@@ -45,8 +45,9 @@ def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:
     def values(s: Column) -> Column:
         own = F.flatten(F.transform(s, lambda h, i: F.array_repeat(h, (slot(h) - F.coalesce(slot(F.get(s, i - 1)), F.lit(-1))).cast("int"))))
         return F.concat(own, F.array_repeat(F.get(s, F.lit(0)), 1 << (_HASH_BITS - slot_bits)))
+    # In a short line neighbouring slots share a hash, so a band takes slots far apart.
     return _bound(_bound(F.sort_array(shingles), values), lambda v: F.array(*[
-        F.xxhash64(F.lit(b), *[F.get(v, F.lit(b * rows_per_band + r)) for r in range(rows_per_band)]) for b in range(bands)]))
+        F.xxhash64(F.lit(b), *[F.get(v, F.lit(b + r * bands)) for r in range(rows_per_band)]) for b in range(bands)]))
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
