@@ -56,10 +56,12 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_chars: int, width: int,
                    bands: int, rows_per_band: int, percent: int) -> DataFrame:
-    """``line_key, first_id, first_at`` of every line with an equal or near copy."""
+    """``line_key, component`` of every line with an equal or near copy."""
     lines = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars).withColumn("key", F.xxhash64("line"))
-    distinct = settle(lines.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")))
-    banded = lines.select("key", F.explode(band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band)).alias("band")).repartition("band")
+    # One number per band keeps copies of a line in a hash aggregate before the shuffle.
+    signed = lines.select("key", band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band).alias("bands"))
+    distinct = settle(signed.groupBy("key").agg(F.count("*").alias("n"), *[F.any_value(F.get("bands", F.lit(b))).alias(f"band_{b}") for b in range(bands)]))
+    banded = distinct.select("key", F.explode(F.array(*[f"band_{b}" for b in range(bands)])).alias("band")).repartition("band")
     ends = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     shared = settle(banded.join(ends.select("band", "hub"), "band"))
     candidates = sent_if_small(settle(shared.select("key").distinct()))
@@ -83,11 +85,8 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
              .where("other_part = hub_part OR key < other"))
     links = first_links.unionByName(similar(apart.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()))
     groups = connected_components(links)
-    placed = distinct.join(groups, distinct["key"] == groups["node"], "left").select(
-        "key", "first", "n", F.coalesce("component", "key").alias("component"))
-    kept = placed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    return placed.join(kept.select("component", "kept"), "component").select(
-        F.col("key").alias("line_key"), F.col("kept.id").alias("first_id"), F.col("kept.at").alias("first_at"))
+    copied = distinct.where("n > 1").select(F.col("key").alias("node"))
+    return copied.join(groups, "node", "full").select(F.col("node").alias("line_key"), F.coalesce("component", "node").alias("component"))
 
 
 def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 40,
@@ -104,8 +103,10 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     repeats = settle(repeated_lines(documents, id_column, text_column, min_chars, width, bands, rows_per_band, percent))
     own = _lines(documents, id_column, text_column).where(F.length(F.trim("line")) >= min_chars)
-    doomed = settle(own.select("id", "at", F.xxhash64("line").alias("line_key")).join(sent_if_small(repeats), "line_key")
-                    .where("id <> first_id OR at <> first_at").select("id", "at"))
+    places = settle(own.select("id", "at", F.xxhash64("line").alias("line_key")).join(sent_if_small(repeats), "line_key")
+                    .select("component", "id", "at"))
+    kept = settle(places.groupBy("component").agg(F.min(F.struct("id", "at")).alias("kept")))
+    doomed = settle(places.join(sent_if_small(kept), "component").where("id <> kept.id OR at <> kept.at").select("id", "at"))
     dropped = doomed.groupBy("id").agg(F.collect_set("at").alias("_dropped")).withColumnRenamed("id", id_column)
     # Few dropped lines are also few documents with short lists.
     few = doomed.limit(1_000_001).count() <= 1_000_000
