@@ -28,9 +28,9 @@ def _bound(value: Column, use) -> Column:
 
 
 def line_shingles(line: Column, width: int) -> Column:
-    """Distinct hashes of the ``width`` characters from each word's start."""
-    return _bound(F.split(line, " "), lambda words: F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(
-        F.substring(F.concat_ws(" ", w, F.get(words, i + 1)), 1, width)).bitwiseAND((1 << _HASH_BITS) - 1))))
+    """Distinct hashes of up to ``width`` characters of each word and the next."""
+    starts = F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=([^ ]{{1,{width}}} ?[^ ]{{0,{width}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(starts, lambda s: F.xxhash64(F.substring(s, 1, width)).bitwiseAND((1 << _HASH_BITS) - 1)))
 
 
 def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:
