@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import analytics, charts, ingest, mart, quality, reports
+from coursepulse.plans import analytics, charts, ingest, mart, quality, reports, tracking
 from coursepulse.sources.tables import PortalTables
 
 
@@ -347,6 +347,46 @@ def activity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.activity_clusters(_t(spark, tables_dir).user_logs)
 
 
+def grade_model_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.grade_model_quality(_t(spark, tables_dir).user_logs)
+
+
+# Following students and the stored mart over time.
+def activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.activity_gaps(_t(spark, tables_dir).user_logs)
+
+
+def student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.student_summary(_t(spark, tables_dir).user_logs)
+
+
+def mart_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.mart_rollup(_t(spark, tables_dir).performance_snapshot)
+
+
+def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return tracking.mart_audit(t.performance_snapshot, t.user_logs)
+
+
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.mart_history(_t(spark, tables_dir).read("performance_versions"))
+
+
+# From landed exports to current rows and a refreshed mart.
+def legacy_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.legacy_type_profile(_t(spark, tables_dir).user_logs_legacy)
+
+
+def latest_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.latest_export_rows(_t(spark, tables_dir).user_logs_csv)
+
+
+def refresh_mart_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return mart.refresh_mart(t.performance_snapshot, ingest.latest_export_rows(t.user_logs_csv), t.departments)
+
+
 # Caller-written SQL.
 DEFAULT_AD_HOC_SQL = """
 SELECT l.depart, d.name, count(*) AS rows, count(DISTINCT l.userid) AS students,

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse import labels
@@ -13,8 +11,6 @@ from coursepulse.operators.stats import mann_whitney, pearson, spearman
 from coursepulse.plans.charts import BOX_METRICS, department_size_vs_grade, funding_values
 from coursepulse.plans.mart import enrolment_measures
 
-log = logging.getLogger(__name__)
-
 GRADES = (2, 3, 4, 5)
 HOLDOUT_BUCKETS = 5
 
@@ -89,43 +85,51 @@ def grade_model(features: DataFrame):
     return _grade_pipeline().fit(train)
 
 
-def grade_from_activity(logs: DataFrame) -> DataFrame:
-    """Predicted final grade (2 to 5) for every enrolment.
+def grade_predictions(logs: DataFrame) -> DataFrame:
+    """Every enrolment with its grade, predicted grade and held-out flag.
 
     A random forest learns the grade from the activity profile. Enrolments
-    whose key hashes into the held-out fifth never train it; held-out
-    accuracy and the majority-grade share are logged.
+    whose key hashes into the held-out fifth never train it.
     """
-    features = enrolment_features(logs)
-    features = reuse(features)
-    model = grade_model(features)
-    scored = model.transform(features)
+    features = reuse(enrolment_features(logs))
     predicted = F.col("prediction").cast("int")
-    fallback = F.lit(4)
-    out = scored.select("student_id", "course_id", "final_grade", "held_out",
-                        F.when(predicted.isin(*GRADES), predicted).otherwise(fallback)
-                        .alias("predicted_grade"))
-    quality = holdout_quality(out)
-    log.info("grade model held-out quality: %s", quality)
-    return out.select("student_id", "course_id", "predicted_grade")
-
-
-def holdout_quality(predictions: DataFrame) -> dict[str, float]:
-    """Held-out accuracy and the share of the most common held-out grade."""
-    held = predictions.where(F.col("held_out") & F.col("final_grade").isin(*GRADES))
-    by_grade = held.groupBy("final_grade").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("predicted_grade") == F.col("final_grade")).cast("int")).alias("hits"))
-    stats = by_grade.agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"),
-                         F.max("n").alias("top")).first()
-    n = stats["n"] or 0
-    return {"held_out": float(n),
-            "accuracy": (stats["hits"] / n) if n else float("nan"),
-            "baseline_share": (stats["top"] / n) if n else float("nan")}
+    return grade_model(features).transform(features).select(
+        "student_id", "course_id", "final_grade", "held_out",
+        F.when(predicted.isin(*GRADES), predicted).otherwise(F.lit(4)).alias("predicted_grade"))
+
+
+def grade_from_activity(logs: DataFrame) -> DataFrame:
+    """Predicted final grade (2 to 5) for every enrolment."""
+    return grade_predictions(logs).select("student_id", "course_id", "predicted_grade")
+
+
+def grade_model_quality(logs: DataFrame) -> DataFrame:
+    """Recall of the grade model per grade, on enrolments it has not seen.
+
+    Always one row per grade. ``accuracy`` and ``majority_share``, the share
+    of the most common grade, are the same on every row and NULL when nothing
+    was held out.
+    """
+    seen = grade_predictions(logs).where(F.col("final_grade").isin(*GRADES))
+    hit = F.col("held_out") & (F.col("predicted_grade") == F.col("final_grade"))
+    counts = seen.groupBy(F.col("final_grade").alias("grade")).agg(
+        F.count(F.lit(1)).alias("graded"), F.count_if("held_out").alias("held_out"),
+        F.count_if(hit).alias("correct"))
+    grades = logs.sparkSession.createDataFrame([(g,) for g in GRADES], "grade int")
+    rows = grades.join(counts, "grade", "left").fillna(0)
+    # Four rows, one per grade.
+    every = Window.partitionBy(F.lit(0))
+    held = F.sum("held_out").over(every)
+    return rows.select(
+        "grade", "graded", "held_out", "correct",
+        F.try_divide("correct", "held_out").alias("recall"),
+        F.try_divide(F.sum("correct").over(every), held).alias("accuracy"),
+        F.try_divide(F.max("held_out").over(every), held).alias("majority_share"))
 
 
 CLUSTER_FEATURES = ["log_events", "consistency_score", "avg_weekly_events", "quiz_share",
                     "submission_share", "course_view_share"]
+MOST_CLUSTER_STEPS = 1000
 
 
 def activity_clusters(logs: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
@@ -133,7 +137,7 @@ def activity_clusters(logs: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
 
     Features are scale-free shares of the weekly counters plus log volume
     and consistency, standardised; k-means iterates until centres move less
-    than the tolerance. Output: key, cluster and the features used.
+    than the tolerance, and the job fails if they never do. Output: key, cluster and the features used.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -155,10 +159,12 @@ def activity_clusters(logs: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=100,
-               tol=1e-6),
+        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed,
+               maxIter=MOST_CLUSTER_STEPS, tol=1e-6),
     ])
     model = pipeline.fit(feats)
+    if model.stages[-1].summary.numIter >= MOST_CLUSTER_STEPS:
+        raise RuntimeError(f"clusters still move after {MOST_CLUSTER_STEPS} steps")
     return model.transform(feats).select("student_id", "course_id",
                                          F.col("cluster").cast("int").alias("cluster"),
                                          *CLUSTER_FEATURES)

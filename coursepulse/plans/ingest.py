@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from coursepulse import schemas
 from coursepulse.sources import csv_exports
 
 
@@ -22,6 +24,21 @@ def stage_raw_user_logs(lines: DataFrame) -> DataFrame:
     return csv_exports.stage_raw(lines)
 
 
+def latest_export_rows(lines: DataFrame) -> DataFrame:
+    """The current record of every student, course and week, with its source line.
+
+    Exports are resent and corrected: the record received last wins, then the
+    greatest file name, then the last line. Records without a full key are
+    left out, as are whole files with a bad line.
+    """
+    key = ["userid", "courseid", "num_week"]
+    records = csv_exports.accepted_records(lines, keep_source=True).dropna(subset=key)
+    rest = [c for c in schemas.USER_LOGS_NAMES if c not in key]
+    latest = F.max(F.struct("received_at", "file_name", "line_no", *rest)).alias("latest")
+    return records.groupBy(*key).agg(latest).select(*key, "latest.*").select(
+        *schemas.USER_LOGS_NAMES, "file_name", "line_no", "received_at")
+
+
 @dataclass
 class LoadReport:
     target: str

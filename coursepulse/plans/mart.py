@@ -51,6 +51,15 @@ def ratio(numerator: Column, denominator: Column, dtype: str) -> Column:
     return (numerator.cast("decimal(20,0)") / denominator.cast("decimal(20,0)")).cast(dtype)
 
 
+def latest_codes() -> Column:
+    """Aggregate: department, semester, year and grade of the latest week.
+
+    A NULL week is the latest; ties go to the greatest codes, NULL greatest.
+    """
+    codes = ["depart", "num_sem", "kurs", "namer_level"]
+    return first_in_order([(c, False, False) for c in ["num_week", *codes]], {c: c for c in codes})
+
+
 def enrolment_measures(logs: DataFrame, strict: bool = True) -> DataFrame:
     """All per-enrolment measures in one aggregation of the logs.
 
@@ -65,16 +74,11 @@ def enrolment_measures(logs: DataFrame, strict: bool = True) -> DataFrame:
         student, course = F.col("userid").alias("student_id"), F.col("courseid").alias("course_id")
     level = case_label("leveled", labels.EDUCATION_LEVEL, labels.UNKNOWN)
     base = case_label("name_osno", labels.EDUCATION_BASE, labels.UNKNOWN)
-    # Latest week first (NULL latest); ties to the greatest codes, NULL greatest.
-    latest = first_in_order(
-        [("num_week", False, False), ("depart", False, False), ("num_sem", False, False),
-         ("kurs", False, False), ("namer_level", False, False)],
-        {"depart": "depart", "num_sem": "num_sem", "kurs": "kurs", "namer_level": "namer_level"})
     # Most events first (NULL most); ties to the earliest week, NULL weeks last.
     peak = first_in_order([("s_all", False, False), ("num_week", True, True)],
                           {"num_week": "num_week"})
     agg = logs.groupBy(student, course).agg(
-        latest.alias("_latest"),
+        latest_codes().alias("_latest"),
         F.max(level).alias("education_level"),
         F.max(base).alias("education_base"),
         *[F.sum(src).alias(f"_{total}") for total, src in MART_TOTALS],

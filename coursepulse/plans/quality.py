@@ -109,6 +109,14 @@ def coerce_legacy_numeric(legacy: DataFrame) -> DataFrame:
     return legacy.select("courseid", "userid", "num_week", *cols)
 
 
-def schema_profile(df: DataFrame) -> list[tuple[int, str, str]]:
-    """Column positions, names and types, read from the plan (no job)."""
-    return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+def legacy_type_profile(legacy: DataFrame) -> DataFrame:
+    """Types and value counts of every column before and after the repair.
+
+    Equal counts show that the repair lost no value; a value that cannot be
+    converted fails the job.
+    """
+    after = profile_columns(normalize_legacy_logs(legacy)).select(
+        "position", F.col("data_type").alias("type_after"), F.col("non_null").alias("non_null_after"))
+    return profile_columns(legacy).join(after, "position").select(
+        "position", "column_name", F.col("data_type").alias("type_before"), "type_after",
+        F.col("non_null").alias("non_null_before"), "non_null_after")

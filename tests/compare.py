@@ -32,7 +32,7 @@ def normalized_rows(rows, digits: int = 6) -> Counter:
 def duckdb_rows(tables_dir: str, sql: str, tables=None):
     con = duckdb.connect()
     names = tables or ["user_logs", "user_logs_csv", "user_logs_legacy", "performance_snapshot",
-                       "departments"]
+                       "performance_versions", "departments"]
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{tables_dir}/{n}.parquet')")
     cur = con.execute(sql)

@@ -52,16 +52,11 @@ def test_funding_test_and_correlations_run(spark, sf001):
 
 def test_grade_model_beats_majority_on_held_out(spark, sf001):
     logs = PortalTables(spark, sf001).user_logs
-    features = analytics.enrolment_features(logs)
-    model = analytics.grade_model(features)
-    scored = model.transform(features).select(
-        "final_grade", "held_out", F.col("prediction").cast("int").alias("predicted_grade"))
-    q = analytics.holdout_quality(scored)
-    assert q["held_out"] > 0
-    assert q["accuracy"] > q["baseline_share"]
+    quality = analytics.grade_model_quality(logs).first()
+    assert quality["accuracy"] > quality["majority_share"]
     out = analytics.grade_from_activity(logs)
     assert out.where(~F.col("predicted_grade").between(2, 5)).count() == 0
-    assert out.count() == features.count()
+    assert out.count() == analytics.enrolment_features(logs).count()
 
 
 def test_clusters_cover_every_enrolment(spark, sf001):
