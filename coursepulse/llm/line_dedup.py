@@ -54,6 +54,20 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return documents.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, n, place, shingle``: the rarest of the ``n`` shingles of each ``set``, without those of one set only.
+
+    Two sets of a similarity of at least ``percent`` / 100 always share one.
+    ``place`` counts the rarer shingles of the set.
+    """
+    each = sets.select("key", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("sets"))
+    ranked = each.join(counts, "shingle").groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
+    reach = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return (ranked.select("key", "n", F.posexplode(F.slice("ranked", F.lit(1), reach.cast("int"))).alias("place", "rare"))
+            .where("rare.sets > 1").select("key", "n", "place", "rare.shingle"))
+
+
 def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_chars: int, width: int,
                    bands: int, rows_per_band: int, percent: int) -> DataFrame:
     """``line_key, component`` of every line with an equal or near copy."""
@@ -62,8 +76,8 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
     signed = lines.select("key", band_hashes(line_shingles(F.col("line"), width), bands, rows_per_band).alias("bands"))
     distinct = settle(signed.groupBy("key").agg(F.count("*").alias("n"), *[F.any_value(F.get("bands", F.lit(b))).alias(f"band_{b}") for b in range(bands)]))
     banded = distinct.select("key", F.explode(F.array(*[f"band_{b}" for b in range(bands)])).alias("band")).repartition("band")
-    ends = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    shared = settle(banded.join(ends.select("band", "hub"), "band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = settle(banded.join(sizes, "band"))
     candidates = sent_if_small(settle(shared.select("key").distinct()))
     texts = lines.select("key", "line").join(candidates, "key", "left_semi").dropDuplicates(["key"])
     shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
@@ -73,16 +87,27 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
         common = F.size(F.array_intersect("a_set", "b_set"))
         return settle(both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
 
-    # First every line meets one line of each band, which joins large groups of copies ...
-    first_links = similar(shared.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct())
-    # ... then all pairs of a band that are still apart.
+    # First every line meets one line of each band, that which shares its bands with most others.
+    central = shared.groupBy("key").agg(F.sum("size").alias("weight"))
+    hubs = shared.join(central, "key").groupBy("band").agg(F.max(F.struct("weight", "key")).alias("hub")).select("band", F.col("hub.key").alias("hub"))
+    met = shared.select("band", "key").join(hubs, "band")
+    first_links = similar(met.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct())
+    # ... then the pairs of a band that are still apart and share one of their rarest shingles.
     parts = connected_components(first_links).withColumnRenamed("node", "key")
-    labelled = shared.join(parts, "key", "left").select("band", "hub", "key", F.coalesce("component", "key").alias("part"))
+    labelled = met.join(parts, "key", "left").select("band", "hub", "key", F.coalesce("component", "key").alias("part"))
     hub_parts = labelled.where("key = hub").select("band", F.col("part").alias("hub_part"))
     labelled = settle(labelled.join(hub_parts, "band"))
-    other = labelled.select("band", F.col("key").alias("other"), F.col("part").alias("other_part"))
-    apart = (labelled.where("part <> hub_part").join(other, "band").where("part <> other_part AND other <> hub")
-             .where("other_part = hub_part OR key < other"))
+    mixed = labelled.where("part <> hub_part").select("band").distinct()
+    open_lines = labelled.join(mixed, "band", "left_semi")
+    rare = rare_shingles(shingles.join(open_lines.select("key").distinct(), "key", "left_semi"), percent)
+    open_lines = settle(open_lines.join(rare, "key"))
+    other = open_lines.select("band", "shingle", F.col("key").alias("other"), F.col("part").alias("other_part"),
+                              F.col("n").alias("other_n"), F.col("place").alias("other_place"))
+    # Sets that first meet at this shingle have at most this much in common.
+    admitted = (F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) * (100 + percent)
+                >= percent * (F.col("n") + F.col("other_n")))
+    apart = (open_lines.where("part <> hub_part").join(other, ["band", "shingle"]).where("part <> other_part AND other <> hub")
+             .where("other_part = hub_part OR key < other").where(admitted))
     links = first_links.unionByName(similar(apart.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()))
     groups = connected_components(links)
     copied = distinct.where("n > 1").select(F.col("key").alias("node"))
