@@ -1,7 +1,7 @@
 """Dropping repeated lines across documents, near copies included.
 
-Lines are compared by their character shingles: ``width`` characters from the
-start of every word. Each distinct line gets a MinHash signature, bands of
+Lines are compared by their character shingles: ``width`` characters from
+every position, so lines without spaces count in full too. Each distinct line gets a MinHash signature, bands of
 which propose pairs; exact Jaccard similarity confirms them, and union-find
 joins confirmed pairs to groups. Only the first line of a group stays.
 
@@ -28,9 +28,10 @@ def _bound(value: Column, use) -> Column:
 
 
 def line_shingles(line: Column, width: int) -> Column:
-    """Distinct hashes of up to ``width`` characters of each word and the next."""
-    starts = F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=([^ ]{{1,{width}}} ?[^ ]{{0,{width}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(starts, lambda s: F.xxhash64(F.substring(s, 1, width)).bitwiseAND((1 << _HASH_BITS) - 1)))
+    """Distinct hashes of the ``width`` characters from each position; the last ones are shorter."""
+    # One pass of a pattern; ``substring`` would walk from the start of the line to each position.
+    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{width}}}))."), F.lit(1))
+    return F.array_distinct(F.transform(runs, lambda s: F.xxhash64(s).bitwiseAND((1 << _HASH_BITS) - 1)))
 
 
 def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:

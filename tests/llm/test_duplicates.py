@@ -80,6 +80,16 @@ def test_repeated_lines_go_and_others_stay(docs):
     assert all(n == len(t) for t, n in got.values() if t is not None)
 
 
+def test_different_lines_without_spaces_stay(docs):
+    # Lines made up for this test; those of a kind begin alike.
+    rng = random.Random(5)
+    lines = [start + "".join(rng.choices(letters, k=50)) for start, letters in
+             (("https://", "abcdefgh/"), ("- https://", "abcdefgh/"), ("2024-01-01\t", "0123456789\t"), ("本日は晴天なり、", "春夏秋冬山川海空花鳥風月")) for _ in range(5)]
+    near = lines[-1][1:]
+    left = {r.doc_id: r.text for r in drop_repeated_lines(docs(list(enumerate([*lines, near])))).collect()}
+    assert left == dict(enumerate([*lines, ""]))
+
+
 def test_near_copies_of_a_line_leave_one(docs):
     rng = random.Random(3)
     template = " ".join(f"word{i}" for i in range(60))
