@@ -7,12 +7,16 @@ joins confirmed pairs to groups. Only the first line of a group stays.
 
 Everything runs in built-in functions. One hash per shingle serves the whole
 signature: with the hashes on a circle, the first one at or after each of
-several fixed points is a MinHash value (one-permutation hashing with
-rotation), so a sorted array yields the signature in a single walk.
+several fixed points is a MinHash value (one-permutation hashing), so a sorted
+array yields the signature in a single walk. A short line leaves gaps between
+points without a hash; these borrow from points drawn at random, else
+neighbours would repeat one value and the bands would fail together.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,8 @@ from coursepulse.llm.components import connected_components
 from coursepulse.llm.storage import sent_if_small, settle
 
 _HASH_BITS = 62
+# Slots that an empty one tries to borrow from; with half of all slots filled, one in 256 finds none.
+_LENDERS = 8
 
 
 def _bound(value: Column, use) -> Column:
@@ -46,8 +52,16 @@ def band_hashes(shingles: Column, bands: int, rows_per_band: int) -> Column:
     def values(s: Column) -> Column:
         own = F.flatten(F.transform(s, lambda h, i: F.array_repeat(h, (slot(h) - F.coalesce(slot(F.get(s, i - 1)), F.lit(-1))).cast("int"))))
         return F.concat(own, F.array_repeat(F.get(s, F.lit(0)), 1 << (_HASH_BITS - slot_bits)))
-    # In a short line neighbouring slots share a hash, so a band takes slots far apart.
-    return _bound(_bound(F.sort_array(shingles), values), lambda v: F.array(*[
+
+    # A slot is filled if its value lies in it; the lenders of a slot are the same for every line.
+    draw = random.Random(slots)
+    lenders = [draw.sample(range(1 << (_HASH_BITS - slot_bits)), _LENDERS) for _ in range(slots)]
+
+    def signature(v: Column) -> Column:
+        filled = F.transform(v, lambda h, i: F.when(slot(h) == i, h))
+        return _bound(filled, lambda f: F.array(*[
+            F.coalesce(F.get(f, F.lit(k)), *[F.get(f, F.lit(x)) for x in lenders[k]], F.get(v, F.lit(k))) for k in range(slots)]))
+    return _bound(_bound(_bound(F.sort_array(shingles), values), signature), lambda v: F.array(*[
         F.xxhash64(F.lit(b), *[F.get(v, F.lit(b + r * bands)) for r in range(rows_per_band)]) for b in range(bands)]))
 
 

@@ -5,9 +5,10 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursepulse.llm.components import connected_components
-from coursepulse.llm.line_dedup import drop_repeated_lines
+from coursepulse.llm.line_dedup import band_hashes, drop_repeated_lines
 from coursepulse.llm.near_duplicates import ngram_jaccard_groups
 from coursepulse.llm.packing import best_fit, pack_documents, packed_sequences
 
@@ -98,6 +99,19 @@ def test_near_copies_of_a_line_leave_one(docs):
     assert left == [rows[0][1]]
 
 
+@pytest.mark.parametrize("size", [40, 80, 300])
+def test_bands_find_similar_lines_of_any_length(spark, size):
+    rng = random.Random(size)
+    pairs = []
+    for _ in range(2000):
+        # A tenth of either set is its own: a similarity of 0.82, at which independent values find 99.6 percent.
+        hashes = [rng.getrandbits(62) for _ in range(size + size // 10)]
+        pairs.append((hashes[:size], hashes[size // 10:]))
+    bands = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(*[band_hashes(F.col(c), 12, 5).alias(c) for c in "ab"])
+    found = bands.where(F.exists(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same)).count()
+    assert found >= 0.985 * len(pairs)
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     # 7 and 6 open two sequences; the 3 would fit the first, which holds its source.
     assert best_fit([7, 6, 3, 2], [1, 2, 1, 4], [0, 0, 0, 0], 10) == [0, 1, 1, 0]
