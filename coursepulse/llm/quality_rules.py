@@ -1,8 +1,9 @@
 """Rejecting documents whose letter and word mix diverges from their language.
 
 Every document gets two histograms: characters by class, and words among the
-common words of four languages. The same histograms summed over all documents
-of a language are its reference. A document whose Jensen-Shannon distance to
+common words of four languages. The reference of a language is the median share
+of each class over its documents that pass the base rules, so neither a few very
+long documents nor a large source of junk can move it far. A document whose Jensen-Shannon distance to
 the reference of its language exceeds a threshold is rejected: tables, symbol
 noise, shouting and word salad all shift one of the two mixes. Short documents
 are spared, as a few words say little about a mix.
@@ -96,16 +97,27 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
 
+def _shares(counts: Column) -> Column:
+    """``counts`` divided by their total, or zeros."""
+    # The array is bound to a lambda variable with its total, so both are evaluated once.
+    return F.flatten(F.transform(F.array(F.struct(counts.alias("c"), _total(counts).alias("t"))),
+                                 lambda s: F.transform(s["c"], lambda c: F.when(s["t"] > 0, c / s["t"]).otherwise(0.0))))
+
+
+def language_references(measures: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """``of_lang`` and, for each histogram of ``sizes``, the median share of every class as ``of_<name>``."""
+    shares = measures.select(F.col("lang").alias("of_lang"), *[_shares(F.col(name)).alias(name) for name in sizes])
+    # Rounded shares take few values, so exact medians need little memory however many documents there are.
+    return shares.groupBy("of_lang").agg(*[
+        F.array(*[F.percentile(F.round(F.get(name, F.lit(i)), 4), 0.5) for i in range(n)]).alias(f"of_{name}") for name, n in sizes.items()])
+
+
 def jensen_shannon(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) of two arrays of counts."""
     def surprise(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
-    # Each array is bound to a lambda variable with its total, so both are evaluated once.
-    def shares(counts: Column) -> Column:
-        return F.flatten(F.transform(F.array(F.struct(counts.alias("c"), _total(counts).alias("t"))),
-                                     lambda s: F.transform(s["c"], lambda c: F.when(s["t"] > 0, c / s["t"]).otherwise(0.0))))
-    terms = F.zip_with(shares(p), shares(q), lambda x, y: surprise(x, y) + surprise(y, x))
+    terms = F.zip_with(_shares(p), _shares(q), lambda x, y: surprise(x, y) + surprise(y, x))
     return F.sqrt(F.greatest(_total(terms) / 2, F.lit(0.0)))
 
 
@@ -118,16 +130,16 @@ def quality_verdicts(documents: DataFrame, id_column: str = "doc_id", text_colum
     ``max_repeat_percent`` percent of them in repeated 3-word runs. Others are
     kept unless their characters are further from the language's reference than
     ``max_character_distance``, or characters and common words both exceed
-    their ``joint_distances``. A NULL text counts as empty; NULL languages form a language of their own.
+    their ``joint_distances``. Distances are NULL in a language of which no
+    document passes the base rules. A NULL text counts as empty; NULL languages form a language of their own.
     Repeated rows are judged each.
     """
     measures = settle(text_measures(documents, id_column, text_column, lang_column))
-    sums = {"characters": len(CHARACTER_CLASSES), "vocabulary": len(COMMON_WORDS) + 1}
-    reference = measures.groupBy(F.col("lang").alias("of_lang")).agg(*[
-        F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)]).alias(f"of_{name}") for name, n in sums.items()])
-    joined = measures.join(reference, F.col("lang").eqNullSafe(F.col("of_lang")))
-    distances = [jensen_shannon(F.col(name), F.col(f"of_{name}")).alias(f"{name}_distance") for name in sums]
+    sizes = {"characters": len(CHARACTER_CLASSES), "vocabulary": len(COMMON_WORDS) + 1}
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    reference = language_references(measures.where(~failed), sizes)
+    joined = measures.join(reference, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    distances = [jensen_shannon(F.col(name), F.col(f"of_{name}")).alias(f"{name}_distance") for name in sizes]
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = joined.select("id", *counts, failed.alias("base_failed"), *distances)
     characters, vocabulary = F.col("characters_distance"), F.col("vocabulary_distance")

@@ -49,6 +49,15 @@ def test_quality_counts_and_verdicts(docs):
     assert got[202].base_failed and not got[202].kept
 
 
+def test_junk_does_not_move_the_reference(docs):
+    # Texts made up for this test: a third of all rows are long and shouted or full of symbols.
+    prose = "the cat sat in the house and looked at trees for a while with much joy of heart"
+    clean = [(i, " ".join(f"{w}{chr(97 + i * k % 23)}" if k % 4 else w for k, w in enumerate(prose.split() * 5)), "en", "books") for i in range(1, 23)]
+    junk = [(100 + i, " ".join(f"{'SHOUT' if i % 2 else '#$|%&'}{i * k}" for k in range(2000)), "en", "junk") for i in range(11)]
+    kept = {r.doc_id for r in quality_rules.quality_verdicts(docs([*clean, *junk, (200, "zu kurz", "de", "web")])).collect() if r.kept}
+    assert kept == {r[0] for r in clean}
+
+
 def test_tiles_catch_reordered_passages(spark, docs):
     item = " ".join(f"b{i}" for i in range(40))
     halves = item.split(" ")
