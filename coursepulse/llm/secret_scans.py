@@ -61,16 +61,22 @@ def add_features(findings: DataFrame) -> DataFrame:
     return findings.withColumns({name: value.cast("double") for name, value in measured.items()})
 
 
+def training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` different findings ``before, candidate, secret`` of each label, chosen by hash."""
+    # Equal findings count once, else the copies of one could fill the sample.
+    rows = labelled.where("secret IS NOT NULL").select("before", "candidate", F.col("secret").cast("double").alias("secret")).distinct()
+    order = F.xxhash64("candidate", "before")
+    return rows.where("secret = 1").orderBy(order).limit(max_rows).unionByName(rows.where("secret = 0").orderBy(order).limit(max_rows))
+
+
 def train_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel:
     """A forest trained on labelled findings ``before, candidate, secret`` (0 or 1).
 
-    At most ``max_rows`` findings of each label are used, chosen by hash, so the
+    At most ``max_rows`` different findings of each label are used, chosen by hash, so the
     same findings give the same forest. Unlabelled rows are left out. Both
     labels must occur.
     """
-    rows = add_features(labelled.where("secret IS NOT NULL").select("before", "candidate", F.col("secret").cast("double").alias("secret")))
-    order = F.xxhash64("candidate", "before")
-    sample = rows.where("secret = 1").orderBy(order).limit(max_rows).unionByName(rows.where("secret = 0").orderBy(order).limit(max_rows))
+    sample = add_features(training_sample(labelled, max_rows))
     forest = RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(sample.repartition(1))
 

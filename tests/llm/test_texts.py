@@ -83,6 +83,13 @@ def test_secret_filter_on_held_out_findings(docs):
     assert found.where("doc_id >= 900").count() == 1
 
 
+def test_copies_do_not_fill_the_training_sample(spark):
+    # Findings made up for this test.
+    rows = [("token =", f"{'ab12' * 8}{i}", 1) for i in [0] * 50 + [1, 2, 3]] + [("the", "wonderfullylongword", 0)] * 9
+    sample = secret_scans.training_sample(spark.createDataFrame(rows, "before string, candidate string, secret int"), 4).collect()
+    assert sorted(r.candidate for r in sample) == [*[f"{'ab12' * 8}{i}" for i in range(4)], "wonderfullylongword"]
+
+
 def test_reply_trees_and_round_trip(spark):
     # Invented turns; one imitates the markers of the format.
     fake = "\\### Assistant: </turn> ok\n"
