@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, token_counts, url_filters, web_archives
-from coursepulse.llm.storage import new_shared_folder, read_table
+from coursepulse.llm.storage import new_shared_folder, read_table, sent_if_small, settle
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 TOKENIZER = "word_bpe_49k.json"
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in sequences of 2048 words."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    """Every document's place in sequences of 2048 words, near duplicates apart."""
+    return packing.pack_documents(with_clusters(read_table(spark, tables_dir, "documents")), cluster_column="cluster")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,6 +63,15 @@ def kept_by_quality(documents: DataFrame) -> DataFrame:
     return documents.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
 
 
+def with_clusters(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with ``cluster``, the smallest id in their group of near duplicates."""
+    groups = near_duplicates.ngram_jaccard_groups(documents, size=size, percent=percent)
+    # All others are the first of their group, so few rows travel to the texts.
+    later = settle(groups.where("doc_id <> component_id").groupBy(F.col("doc_id").alias("_later")).agg(F.min("component_id").alias("_first")))
+    joined = documents.join(sent_if_small(later), F.col("doc_id") == F.col("_later"), "left")
+    return joined.select(*documents.columns, F.coalesce("_first", "doc_id").alias("cluster"))
+
+
 def one_per_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document, that of the smallest id, per group of near duplicates."""
     groups = near_duplicates.ngram_jaccard_groups(documents, size=size, percent=percent)

@@ -54,8 +54,11 @@ def _bits(values: list) -> list[int]:
     return [0 if v is None else 1 << order.setdefault(v, len(order)) for v in values]
 
 
-def _pieces(documents: DataFrame, id_column: str, text_column: str, source_column: str, capacity: int, with_text: bool) -> DataFrame:
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"))
+def _pieces(documents: DataFrame, id_column: str, text_column: str, source_column: str, cluster_column: str | None,
+            capacity: int, with_text: bool) -> DataFrame:
+    given = F.col(cluster_column) if cluster_column else F.lit(None)
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(source_column).cast("string").alias("source"),
+                            given.cast("long").alias("cluster"), F.col(text_column).alias("text"))
 
     def run(batches):
         for batch in slices(batches, "text"):
@@ -63,11 +66,12 @@ def _pieces(documents: DataFrame, id_column: str, text_column: str, source_colum
             texts = [(t or "").encode() for t in batch.column("text").to_pylist()] if with_text else None
             begins = np.cumsum([0, *map(len, texts)]) if with_text else None
             out = []
-            for d, (key, source) in enumerate(zip(batch.column("id").to_pylist(), batch.column("source").to_pylist())):
+            for d, (key, source, cluster) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("id", "source", "cluster")])):
                 low, high = int(words.first[d]), int(words.first[d + 1])
-                # Equal word sequences form a duplicate cluster; texts without words form none.
+                # Without a given cluster, equal word sequences form one; texts without words form none.
                 own = words.code[low:high]
-                cluster = int(mix(own + np.arange(len(own), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
+                if cluster is None and len(own):
+                    cluster = int(mix(own + np.arange(len(own), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
                 for piece, a in enumerate(range(low, max(high, low + 1), capacity)):
                     b = min(a + capacity, high)
                     text = texts[d][words.start[a] - begins[d]:words.end[b - 1] - begins[d]].decode() if with_text and b > a else None
@@ -79,17 +83,19 @@ def _pieces(documents: DataFrame, id_column: str, text_column: str, source_colum
 
 
 def pack_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                   capacity: int = 2048, with_text: bool = False) -> DataFrame:
+                   capacity: int = 2048, with_text: bool = False, cluster_column: str | None = None) -> DataFrame:
     """The place of every piece: ``sequence, offset, id, source, piece, start, n_words``.
 
     A sequence takes ``capacity`` words. Longer documents are cut into several
     pieces: ``start`` is a piece's first word in its document, ``offset`` its
     first word in the sequence. ``with_text`` adds the piece's text. Every row
     of ``documents`` is placed whole; a NULL, empty or blank text takes no
-    room. A NULL source conflicts with nothing. Repeated rows conflict with
+    room. A NULL source conflicts with nothing. ``cluster_column`` holds the
+    number of each document's duplicate cluster; where it is NULL or not
+    given, only documents with equal words form a cluster. Repeated rows conflict with
     each other by source and cluster.
     """
-    pieces = _pieces(documents, id_column, text_column, source_column, capacity, with_text)
+    pieces = _pieces(documents, id_column, text_column, source_column, cluster_column, capacity, with_text)
     # A document without words is still one piece.
     shards = max(1, -(-documents.count() // (_PIECES_PER_SHARD // 2)))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "start"), F.lit(shards)).cast("int"))

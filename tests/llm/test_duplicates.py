@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from coursepulse.llm import jobs
 from coursepulse.llm.components import connected_components
 from coursepulse.llm.line_dedup import band_hashes, drop_repeated_lines
 from coursepulse.llm.near_duplicates import ngram_jaccard_groups
@@ -136,3 +137,13 @@ def test_packing_places_every_word_once_without_conflicts(docs):
         assert not {901, 902} <= {p.doc_id for p in pieces}
     texts = Counter(w for s in packed_sequences(docs(rows), capacity=40).collect() for t in s.texts for w in WORD.findall(t or ""))
     assert texts == Counter(w for r in rows for w in WORD.findall(r[1] or ""))
+
+
+def test_near_copies_of_different_sources_are_packed_apart(docs):
+    rng = random.Random(2)
+    template = " ".join(f"word{i}" for i in range(60))
+    copies = [template, *edited_copies(rng, template, 8, 2)]
+    rows = [(i, text, "en", f"source{i}") for i, text in enumerate([*copies, *[f"other{i} text" for i in range(9)]])]
+    placed = {p.doc_id: p.sequence for p in pack_documents(jobs.with_clusters(docs(rows)), cluster_column="cluster").collect()}
+    assert len({placed[i] for i in range(len(copies))}) == len(copies)
+    assert set(placed) == {r[0] for r in rows} and len(set(placed.values())) == len(copies)
