@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, token_counts, url_filters, web_archives
+from coursepulse.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, resampling, token_counts, url_filters, vector_search, web_archives
 from coursepulse.llm.storage import new_shared_folder, read_table, sent_if_small, settle
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -57,6 +57,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.benchmark_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest vectors, by inner product, of every fiftieth one."""
+    return vector_search.nearest_by_product(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's score for a draw of a quarter that resembles the benchmark."""
+    return resampling.resampling_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def kept_by_quality(documents: DataFrame) -> DataFrame:
     """``documents`` without those that the quality rules reject."""
     verdicts = quality_rules.quality_verdicts(documents).where("NOT kept").select(F.col("doc_id").alias("_rejected"))
