@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import analytics, charts, ingest, mart, quality, reports, tracking
+from coursepulse.plans import analytics, charts, ingest, mart, portal, quality, reports, tracking
+from coursepulse.session import shared_root
 from coursepulse.sources.tables import PortalTables
 
 
@@ -387,6 +388,11 @@ def refresh_mart_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame
     return mart.refresh_mart(t.performance_snapshot, ingest.latest_export_rows(t.user_logs_csv), t.departments)
 
 
+def publish_portal_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return portal.publish_portal_tables(t.user_logs, t.departments, f"{shared_root(spark)}/portal-tables")
+
+
 # Caller-written SQL.
 DEFAULT_AD_HOC_SQL = """
 SELECT l.depart, d.name, count(*) AS rows, count(DISTINCT l.userid) AS students,

@@ -31,14 +31,25 @@ def latest_export_rows(lines: DataFrame) -> DataFrame:
     greatest file name, then the last line. Records without a full key are
     left out, as are whole files with a bad line.
     """
-    key = ["userid", "courseid", "num_week"]
-    records = csv_exports.accepted_records(lines, keep_source=True).dropna(subset=key)
-    rest = [c for c in schemas.USER_LOGS_NAMES if c not in key]
+    return latest_records(csv_exports.accepted_records(lines, keep_source=True))
+
+
+RECORD_KEY = ["userid", "courseid", "num_week"]
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """The typed record received last of every student, course and week, with its source line."""
+    rest = [c for c in schemas.USER_LOGS_NAMES if c not in RECORD_KEY]
     latest = F.max(F.struct("received_at", "file_name", "line_no", *rest)).alias("latest")
-    return records.groupBy(*key).agg(latest).select(*key, "latest.*").select(
+    return records.dropna(subset=RECORD_KEY).groupBy(*RECORD_KEY).agg(latest).select(*RECORD_KEY, "latest.*").select(
         *schemas.USER_LOGS_NAMES, "file_name", "line_no", "received_at")
 
 
+def keep_latest(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Current records after ``changes`` arrived, for a stored table of them."""
+    return latest_records(changes if stored is None else stored.unionByName(changes))
+
+
 @dataclass
 class LoadReport:
     target: str

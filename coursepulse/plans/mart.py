@@ -196,7 +196,12 @@ def _ordered_mart(df: DataFrame) -> DataFrame:
 def build_mart(logs: DataFrame, departments: DataFrame,
                now: _dt.datetime | str | None = None) -> DataFrame:
     """The whole 19-column mart, rebuilt from the logs."""
-    measures = enrolment_measures(logs)
+    return finished_mart(enrolment_measures(logs), departments, now)
+
+
+def finished_mart(measures: DataFrame, departments: DataFrame,
+                  now: _dt.datetime | str | None = None) -> DataFrame:
+    """Add department names, activity categories and the run time to per-enrolment measures."""
     named = with_department_name(measures, departments)
     categorized = with_activity_category(named)
     return _ordered_mart(categorized.withColumn("last_update", run_timestamp(now)))

@@ -160,9 +160,28 @@ def rejected_files(lines: DataFrame) -> DataFrame:
                 "bad_lines")
 
 
-def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
+def file_reports(lines: DataFrame) -> DataFrame:
+    """One row per file, telling whether it is rejected and by which line.
+
+    ``file_name, rejected, received_at, line_no, reason, column_name, line,
+    bad_lines``: for a rejected file, the first bad record as it was received
+    and the number of bad ones; else only the time of the file's first line.
+    """
+    bad = rejected_files(lines).withColumnRenamed("first_bad_line", "line_no")
+    shown = lines.join(bad, ["file_name", "line_no"]).groupBy("file_name", "line_no").agg(
+        F.min(F.struct("received_at", "line")).alias("_shown"))
+    bad = bad.join(shown, ["file_name", "line_no"])
+    files = lines.groupBy("file_name").agg(F.min("received_at").alias("_first"))
+    return files.join(bad, ["file_name"], "left").select(
+        "file_name", F.col("line_no").isNotNull().alias("rejected"), F.coalesce("_shown.received_at", "_first").alias("received_at"),
+        "line_no", "reason", "column_name", F.col("_shown.line").alias("line"), F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"))
+
+
+def accepted_records(lines: DataFrame, keep_source: bool = False, rejected: DataFrame | None = None) -> DataFrame:
     """Typed rows of every file without a bad record.
 
+    ``rejected`` names the files to leave out where that is known already.
+
     The per-file verdict is an aggregate with one row per rejected file.
     Adaptive execution broadcasts it once its measured size is small, and
     otherwise shuffle-joins it with skewed files split. Lines are parsed once
@@ -170,7 +189,7 @@ def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
     large export in between would fill the executors' disks.
     """
     typed = typed_records(lines)
-    bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct()
+    bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct() if rejected is None else rejected.select("file_name")
     good = typed.join(bad, ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES
     return good.select(*cols)

@@ -6,14 +6,17 @@ file, so a file always arrives whole and is never split across
 micro-batches. Three streaming queries build on that:
 
 * ``start_ingest``: parses each micro-batch, rejects whole files with a bad
-  line, appends accepted typed rows and lists rejected files. Each batch
+  line, appends accepted typed rows and keeps a report of every file. Each batch
   publishes its own partition ``batch_id=<n>`` in one step, and a repeated
   batch leaves a published partition alone, so streams that read the typed
   rows see them once. A file name loads at most once, also within a batch.
 * ``start_weekly_activity``: a stateful aggregation over the typed rows,
   published as a snapshot per batch.
 * ``start_enrolment_totals``: per-enrolment totals in the state store;
-  changed enrolments are upserted into a stored, versioned table.
+  changed enrolments are upserted into a stored table, of which only the
+  buckets that hold them are rewritten.
+* ``start_student_mart``: the whole performance mart from the current record of
+  every student, course and week, corrections included.
 
 Progress lives in checkpoint folders, so a stopped query resumes where it
 left off. All folders must be on storage shared by the cluster.
@@ -27,7 +30,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse import schemas
+from coursepulse.plans import ingest, mart
 from coursepulse.sources import csv_exports, snapshots
+from coursepulse.sources.keyed_tables import KeyedTable, replace_by_key
 
 # Typed rows with their source columns, as the ingest writes them.
 TYPED_STREAM = T.StructType(
@@ -36,6 +41,12 @@ TYPED_STREAM = T.StructType(
      T.StructField("batch_id", T.LongType())])
 
 
+# What is known about a file once it was read.
+FILE_REPORT = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("rejected", T.BooleanType()), T.StructField("received_at", T.TimestampNTZType()),
+     T.StructField("line_no", T.IntegerType()), T.StructField("reason", T.StringType()), T.StructField("column_name", T.StringType()),
+     T.StructField("line", T.StringType()), T.StructField("bad_lines", T.LongType()), T.StructField("batch_id", T.LongType())])
+
 # By default a stream skips files much older than the newest one it has seen.
 ANY_AGE = "36500d"
 
@@ -51,34 +62,52 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else None
-
+def ingest_batch(batch: DataFrame, batch_id: int, typed_dir: str, files_dir: str) -> None:
+    """Load one micro-batch of export lines; safe to run again for a batch id.
 
-def ingest_batch(batch: DataFrame, batch_id: int, typed_dir: str, rejected_dir: str) -> None:
-    """Load one micro-batch of export lines; safe to run again for a batch id."""
+    ``files_dir`` holds one small row per file ever seen. It is written first and
+    then decides which files of the batch load, so a batch never reads the
+    typed rows of earlier ones, and a repeated batch decides as before.
+    """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(["file_name", "line_no"])
-    (csv_exports.rejected_files(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(rejected_dir))
+    mine = f"{files_dir}/batch_id={batch_id}"
+    if not _exists(spark, f"{mine}/_SUCCESS"):
+        reports = csv_exports.file_reports(batch)
+        if _exists(spark, files_dir):
+            earlier = seen_files(spark, files_dir).where((F.col("batch_id") < batch_id) & ~F.col("rejected")).select("file_name").distinct()
+            reports = reports.join(earlier, "file_name", "left_anti")
+        reports.coalesce(1).write.mode("overwrite").parquet(mine)
     if _exists(spark, f"{typed_dir}/batch_id={batch_id}"):
         return
-    accepted = csv_exports.accepted_records(batch, keep_source=True)
-    earlier = _existing(spark, typed_dir, TYPED_STREAM)
-    if earlier is not None:
-        loaded = earlier.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-        accepted = accepted.join(loaded, ["file_name"], "left_anti")
+    loading = spark.read.schema(FILE_REPORT).parquet(mine).where("NOT rejected").select("file_name")
+    accepted = csv_exports.typed_records(batch.join(loading, "file_name", "left_semi")).select(*csv_exports.SOURCE_COLUMNS, *schemas.USER_LOGS_NAMES)
     (accepted.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(typed_dir))
 
 
-def start_ingest(spark: SparkSession, landing: str, typed_dir: str, rejected_dir: str,
+def seen_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """A report of every file that arrived, with the ``batch_id`` it came in."""
+    return spark.read.schema(FILE_REPORT).option("basePath", files_dir).parquet(files_dir)
+
+
+def rejected_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """``file_name, received_at, line_no, reason, column_name, line, bad_lines`` per rejected file.
+
+    The line is the first bad one as it was received. A name that is delivered
+    again keeps its first report, and leaves the list once it loads.
+    """
+    first = F.min(F.struct("batch_id", "received_at", "line_no", "reason", "column_name", "line", "bad_lines")).alias("first")
+    return seen_files(spark, files_dir).groupBy("file_name").agg(F.bool_and("rejected").alias("rejected"), first).where("rejected").select(
+        "file_name", *[f"first.{c}" for c in ("received_at", "line_no", "reason", "column_name", "line", "bad_lines")])
+
+
+def start_ingest(spark: SparkSession, landing: str, typed_dir: str, files_dir: str,
                  checkpoint: str, available_now: bool = True,
                  files_per_batch: int = 8) -> StreamingQuery:
     writer = (export_lines(spark, landing, files_per_batch).writeStream
-              .foreachBatch(lambda df, i: ingest_batch(df, i, typed_dir, rejected_dir))
+              .foreachBatch(lambda df, i: ingest_batch(df, i, typed_dir, files_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -121,21 +150,20 @@ ENROLMENT_TOTALS = [("total_events", "s_all"), ("total_course_views", "s_course_
 ENROLMENT_KEY = ["userid", "courseid"]
 
 
+def enrolment_totals(spark: SparkSession, table_root: str) -> KeyedTable:
+    """The stored totals, one row per enrolment."""
+    return KeyedTable(spark, table_root, ENROLMENT_KEY)
+
+
 def upsert_enrolments(changed: DataFrame, batch_id: int, table_root: str) -> None:
-    """Replace the changed enrolments in the stored table, as a new version.
+    """Replace the changed enrolments in the stored table.
 
-    The base is the newest version written by an earlier batch, so a
-    replayed batch rebuilds the same version.
+    A replayed batch starts from the table as earlier batches left it.
     """
-    spark = changed.sparkSession
-    versions = [v for v in snapshots.committed_versions(spark, table_root) if v <= batch_id]
     rows = changed.select(*ENROLMENT_KEY, *[t for t, _ in ENROLMENT_TOTALS],
                           F.size("_weeks").cast("long").alias("logged_weeks"),
                           "last_received_at")
-    if versions:
-        base = spark.read.parquet(f"{table_root}/v={versions[-1]}")
-        rows = base.join(rows.select(*ENROLMENT_KEY), ENROLMENT_KEY, "left_anti").unionByName(rows)
-    snapshots.publish(rows, table_root, version=batch_id + 1)
+    enrolment_totals(changed.sparkSession, table_root).merge(rows, replace_by_key(ENROLMENT_KEY), write=batch_id + 1)
 
 
 def start_enrolment_totals(spark: SparkSession, typed_dir: str, table_root: str,
@@ -155,5 +183,35 @@ def start_enrolment_totals(spark: SparkSession, typed_dir: str, table_root: str,
     return writer.queryName("enrolment_totals").start()
 
 
+def update_mart(batch: DataFrame, batch_id: int, root: str, departments: DataFrame) -> None:
+    """Merge newly loaded rows into the current records and publish the mart anew.
+
+    Only buckets with new records are read and computed again; the other
+    enrolments' measures are taken as stored. Records without a student,
+    course or week are set aside below ``root``.
+    """
+    spark = batch.sparkSession
+    has_key = " AND ".join(f"{c} IS NOT NULL" for c in ingest.RECORD_KEY)
+    batch.where(f"NOT ({has_key})").write.mode("overwrite").parquet(f"{root}/set_aside/batch_id={batch_id}")
+    records = KeyedTable(spark, f"{root}/records", ENROLMENT_KEY)
+    write = records.merge(batch.where(has_key).drop("batch_id"), ingest.keep_latest, write=batch_id + 1)
+    changed = records.read(since=batch_id)
+    measures = KeyedTable(spark, f"{root}/measures", schemas.MART_KEY)
+    if changed is not None:
+        measures.merge(mart.enrolment_measures(changed), replace_by_key(schemas.MART_KEY), write=write)
+        snapshots.publish_mart(mart.finished_mart(measures.read(), departments), f"{root}/mart")
+
+
+def start_student_mart(spark: SparkSession, typed_dir: str, root: str, departments: DataFrame,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The student-by-course mart, kept current below ``root`` as typed rows arrive."""
+    writer = (_typed_stream(spark, typed_dir).writeStream
+              .foreachBatch(lambda df, i: update_mart(df, i, root, departments))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.queryName("student_mart").start()
+
+
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     return snapshots.read_latest(spark, root)
