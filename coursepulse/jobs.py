@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.plans import analytics, charts, ingest, mart, portal, quality, reports, tracking
 from coursepulse.session import shared_root
+from coursepulse.sources import snapshots
 from coursepulse.sources.tables import PortalTables
 
 
@@ -318,6 +319,13 @@ def approx_students_per_department(spark: SparkSession, tables_dir: str) -> Data
     return charts.approx_students_per_department(t.user_logs, t.departments)
 
 
+def approx_students_by_week_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the weekly summaries, then answer every range from them."""
+    t = _t(spark, tables_dir)
+    stored = snapshots.publish(charts.weekly_student_sketches(t.user_logs, t.departments), f"{shared_root(spark)}/student-sketches")
+    return charts.students_by_week_range(spark.read.parquet(stored))
+
+
 def approx_students_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.approx_students_per_course(_t(spark, tables_dir).user_logs)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.operators.ranking import running_count
+from coursepulse.operators.relational import broadcast_if_few
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 WHISKER_REACH = 1.5
@@ -37,24 +38,25 @@ def _positions(n):
     return out
 
 
-def _whiskers(hist: DataFrame, stats: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def _with_whiskers(values: DataFrame, stats: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add the whiskers to ``stats``, with one more pass over ``values`` (or their histogram)."""
+    stats = broadcast_if_few(stats)
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - WHISKER_REACH * iqr
     high_fence = F.col("q3") + WHISKER_REACH * iqr
-    # One row per group: a broadcast of the statistics is bounded by the groups.
-    fenced = hist.join(F.broadcast(stats.select(*groups, "q1", "q3")), list(groups), "inner")
-    return fenced.groupBy(*groups).agg(
+    whiskers = values.join(stats.select(*groups, "q1", "q3"), list(groups), "inner").groupBy(*groups).agg(
         F.min(F.when(F.col(value) >= low_fence, F.col(value))).alias("lower_whisker"),
         F.max(F.when(F.col(value) <= high_fence, F.col(value))).alias("upper_whisker"),
     )
+    return whiskers.join(stats, list(groups), "inner").select(
+        *groups, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
+        "lower_whisker", "upper_whisker")
 
 
 def exact_box_stats(values: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """``groups..., n, q1, median, q3, lower_whisker, upper_whisker``."""
     hist = value_histogram(values, groups, value)
-    sizes = hist.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    ranked = running_count(hist, groups, value, "cnt").join(
-        F.broadcast(sizes), list(groups), "inner")
+    ranked = running_count(hist, groups, value, "cnt", total="n")
     pos = _positions(F.col("n"))
     picks = []
     for name, (lo, hi, _) in pos.items():
@@ -65,11 +67,7 @@ def exact_box_stats(values: DataFrame, groups: Sequence[str], value: str) -> Dat
     for name, (_, _, frac) in pos.items():
         lo_v, hi_v = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
         cols.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    stats = order_stats.select(*cols)
-    whiskers = _whiskers(hist, stats, groups, value)
-    return stats.join(whiskers, list(groups), "inner").select(
-        *groups, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-        "lower_whisker", "upper_whisker")
+    return _with_whiskers(hist, order_stats.select(*cols), groups, value)
 
 
 def approx_box_stats(values: DataFrame, groups: Sequence[str], value: str,
@@ -77,7 +75,7 @@ def approx_box_stats(values: DataFrame, groups: Sequence[str], value: str,
     """Box statistics from ``percentile_approx`` quartiles; ``n`` is exact.
 
     Each quartile's rank is within ``n / accuracy`` of the exact position.
-    Whiskers then take one more pass over the group histogram.
+    Only the mergeable summaries and whiskers of each task are shuffled.
     """
     present = values.where(F.col(value).isNotNull())
     stats = present.groupBy(*groups).agg(
@@ -85,16 +83,13 @@ def approx_box_stats(values: DataFrame, groups: Sequence[str], value: str,
         F.percentile_approx(value, [p for _, p in QUARTILES], accuracy).alias("_q"))
     stats = stats.select(*groups, "n", *[F.col("_q")[i].alias(name)
                                          for i, (name, _) in enumerate(QUARTILES)])
-    whiskers = _whiskers(value_histogram(values, groups, value), stats, groups, value)
-    return stats.join(whiskers, list(groups), "inner").select(
-        *groups, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-        "lower_whisker", "upper_whisker")
+    return _with_whiskers(present, stats, groups, value)
 
 
 def outside_whiskers(values: DataFrame, stats: DataFrame, groups: Sequence[str],
                      value: str) -> DataFrame:
     """Input rows whose value lies beyond their group's whiskers."""
-    bounds = F.broadcast(stats.select(*groups, "lower_whisker", "upper_whisker"))
+    bounds = broadcast_if_few(stats.select(*groups, "lower_whisker", "upper_whisker"))
     joined = values.where(F.col(value).isNotNull()).join(bounds, list(groups), "inner")
     return joined.where((F.col(value) < F.col("lower_whisker"))
                         | (F.col(value) > F.col("upper_whisker"))).select(*groups, value)

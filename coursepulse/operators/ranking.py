@@ -21,18 +21,52 @@ def _ordered(c: str, ascending: bool, nulls_last: bool) -> Column:
     return col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
 
 
+RANGES_PER_DOUBLING = 64
+
+
+def value_range(value: Column) -> Column:
+    """Number of the range that a value lies in; greater values never get smaller numbers.
+
+    Every doubling of the size is cut into equal ranges, so the cut needs no
+    look at the data and numbers of any size spread over many ranges.
+    """
+    value = value.cast("double")
+    size = F.least(F.greatest(F.abs(value), F.lit(1e-300)), F.lit(1e300))
+    doublings = F.floor(F.log2(size))
+    part = F.floor((size / F.pow(F.lit(2.0), doublings) - 1) * RANGES_PER_DOUBLING)
+    place = (doublings + 1000) * RANGES_PER_DOUBLING + part
+    return F.when(value == 0, 0).when(value < 0, -place).when(value.isNotNull(), place).cast("int")
+
+
 def running_count(hist: DataFrame, partition: Sequence[str], value: str, count: str,
                   ascending: bool = True, nulls_last: bool = True,
-                  out: str = "cum_before") -> DataFrame:
+                  out: str = "cum_before", total: str | None = None) -> DataFrame:
     """Add the number of rows ordered before each histogram value.
 
-    ``hist`` holds one row per distinct ``value`` within ``partition`` with
-    its row ``count``. The window spans distinct values, not rows.
+    ``hist`` holds one row per distinct numeric ``value`` within ``partition``
+    with its row ``count``; ``total`` names a column for the partition's rows.
+
+    A parallel prefix sum: values are counted within ranges, and the rows of
+    all earlier ranges are added. No task sees all values of a partition; the
+    ranges themselves are a few thousand however many values there are.
     """
-    w = (Window.partitionBy(*partition) if partition else Window.partitionBy())
-    w = w.orderBy(_ordered(value, ascending, nulls_last)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return hist.withColumn(out, F.coalesce(F.sum(count).over(w), F.lit(0)).cast("long"))
+    place = value_range(F.col(value)) if ascending else -value_range(F.col(value))
+    ranged = hist.withColumn("_range", F.coalesce(place, F.lit(2 ** 30 if nulls_last else -2 ** 30)))
+    names = [f"_of_{c}" for c in partition]
+    sizes = ranged.groupBy(*[F.col(c).alias(n) for c, n in zip(partition, names)],
+                           F.col("_range").alias("_in")).agg(F.sum(count).alias("_rows"))
+    whole = Window.partitionBy(*names)
+    earlier = whole.orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*names, "_in", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+                         F.sum("_rows").over(whole).alias("_total"))
+    same = F.col("_range") == F.col("_in")
+    for c, n in zip(partition, names):
+        same &= F.col(c).eqNullSafe(F.col(n))
+    within = (Window.partitionBy(*partition, "_range").orderBy(_ordered(value, ascending, nulls_last))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    counted = ranged.withColumn("_within", F.coalesce(F.sum(count).over(within), F.lit(0))).join(sizes, same)
+    extra = [F.col("_total").cast("long").alias(total)] if total else []
+    return counted.select(*hist.columns, (F.col("_before") + F.col("_within")).cast("long").alias(out), *extra)
 
 
 def mean_ranks(hist: DataFrame, partition: Sequence[str], value: str, count: str,
@@ -84,13 +118,9 @@ def position_ntile(df: DataFrame, n: int, lead: str, ties: Sequence[str],
     key = ["_lnull", "_lval", "_block"]
     blocks = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     leads = blocks.groupBy("_lnull", "_lval").agg(F.sum("_n").alias("_n"))
-    lead_order = Window.orderBy("_lnull", "_lval")
-    leads = leads.select(
-        "_lnull", "_lval",
-        F.coalesce(F.sum("_n").over(lead_order.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_lead_before"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    )
+    leads = leads.withColumn("_lead", F.when(~F.col("_lnull"), F.col("_lval")))
+    leads = running_count(leads, [], "_lead", "_n", out="_lead_before", total="_total").select(
+        "_lnull", "_lval", "_lead_before", "_total")
     block_order = Window.partitionBy("_lnull", "_lval").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.select(*key, F.coalesce(F.sum("_n").over(block_order), F.lit(0))

@@ -38,6 +38,15 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_few(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Compute a derived table of narrow rows once and mark it for broadcast if it is short.
+
+    Its plan's size estimate says nothing about an aggregate, so rows are counted.
+    """
+    known = reuse(df)
+    return F.broadcast(known) if known.limit(max_rows + 1).count() <= max_rows else known
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread ``df`` over the cluster's cores if it has fewer partitions.
 

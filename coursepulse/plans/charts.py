@@ -126,6 +126,34 @@ def approx_students_per_department(logs: DataFrame, departments: DataFrame,
         F.approx_count_distinct("userid", rsd).alias("num_students"))
 
 
+# Registers of a student sketch, as a power of two; estimates err by about 0.8 percent.
+SKETCH_SIZE = 14
+
+
+def weekly_student_sketches(logs: DataFrame, departments: DataFrame) -> DataFrame:
+    """``name, num_week, students``: a mergeable summary of the distinct students.
+
+    Small enough to store: one row per department name and week, whatever the
+    logs hold. Rows without a name or week are left out.
+    """
+    named = _named_rows(logs, departments, ["userid", "num_week", "depart"]).where("name IS NOT NULL AND num_week IS NOT NULL")
+    return named.groupBy("name", "num_week").agg(F.hll_sketch_agg("userid", F.lit(SKETCH_SIZE)).alias("students"))
+
+
+def students_by_week_range(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct students of every name between any two of its weeks.
+
+    Reads the stored summaries only. Their number is bounded by the calendar,
+    so joining the weeks of a name with each other stays small.
+    """
+    weeks = sketches.select("name", "num_week")
+    ranges = weeks.withColumnRenamed("num_week", "first_week").join(weeks.withColumnRenamed("num_week", "last_week"), "name").where(
+        "first_week <= last_week")
+    inside = ranges.join(sketches, "name").where("num_week BETWEEN first_week AND last_week")
+    return inside.groupBy("name", "first_week", "last_week").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("students")).alias("num_students"))
+
+
 def approx_students_per_course(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (_not_null(logs, "courseid").groupBy("courseid")
             .agg(F.approx_count_distinct("userid", rsd).alias("students")))

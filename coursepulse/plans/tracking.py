@@ -7,7 +7,7 @@ refresh change, what do the totals look like per department).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse import labels
@@ -103,8 +103,7 @@ def mart_history(versions: DataFrame) -> DataFrame:
     numbers. The list of versions has one row per refresh.
     """
     numbers = versions.select("version").distinct()
-    following = (numbers.alias("a").join(numbers.alias("b"), F.col("b.version") > F.col("a.version"))
-                 .groupBy(F.col("a.version").alias("version")).agg(F.min("b.version").alias("next")))
+    following = numbers.withColumn("next", F.lead("version").over(Window.orderBy("version"))).where("next IS NOT NULL")
     measures = list(VERSIONED)
     now = versions.select("version", *MART_KEY, *measures, F.lit(True).alias("there")).alias("now")
     old = (versions.join(following, "version")

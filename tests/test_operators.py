@@ -26,6 +26,22 @@ def test_position_ntile_equals_ntile(spark, n_rows):
         sorted(map(tuple, want.select("sid", "cid", "quartile").collect()))
 
 
+@pytest.mark.parametrize("ascending, nulls_last", [(True, True), (True, False), (False, True)])
+def test_running_count_equals_one_window(spark, ascending, nulls_last):
+    rnd = random.Random(9)
+    values = {None, 0.0, -0.5, 1.0, 2.0, math.nextafter(2.0, 0), math.nextafter(2.0, 3), 1e-320, -1e-310, 1e308, float("inf"), float("-inf"), float("nan")}
+    values |= {rnd.choice([-1, 1]) * 10 ** rnd.uniform(-3, 6) for _ in range(400)}
+    rows = [(group, v, rnd.randrange(1, 5)) for group in (None, "a", "b") for v in values]
+    hist = spark.createDataFrame(rows, "g string, v double, n long")
+    got = ranking.running_count(hist, ["g"], "v", "n", ascending, nulls_last, total="all")
+    order = {(True, True): F.col("v").asc_nulls_last(), (True, False): F.col("v").asc_nulls_first(), (False, True): F.col("v").desc_nulls_last()}
+    w = Window.partitionBy("g")
+    before = F.coalesce(F.sum("n").over(w.orderBy(order[ascending, nulls_last]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    want = hist.withColumn("cum_before", before).withColumn("all", F.sum("n").over(w))
+    assert got.exceptAll(want).count() == 0 and got.count() == len(rows)
+    assert got.groupBy("g", ranking.value_range(F.col("v"))).count().count() > 300
+
+
 def _definition5(values, p):
     x = sorted(values)
     n = len(x)
