@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm.storage import settle
+
 # A run of characters that keys are made of, and what stands before it in its word.
 _RUN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _SPLIT_RUN = rf"(.*?)({_RUN})"
@@ -69,19 +71,26 @@ def training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return rows.where("secret = 1").orderBy(order).limit(max_rows).unionByName(rows.where("secret = 0").orderBy(order).limit(max_rows))
 
 
-def train_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel:
+def train_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 6, seed: int = 7) -> PipelineModel | None:
     """A forest trained on labelled findings ``before, candidate, secret`` (0 or 1).
 
     At most ``max_rows`` different findings of each label are used, chosen by hash, so the
-    same findings give the same forest. Unlabelled rows are left out. Both
-    labels must occur.
+    same findings give the same forest. Unlabelled rows are left out. Unless
+    both labels occur there is nothing to learn, and no forest.
     """
-    sample = add_features(training_sample(labelled, max_rows))
+    sample = settle(add_features(training_sample(labelled, max_rows)))
+    if sample.select("secret").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(sample.repartition(1))
 
 
-def judge_findings(findings: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """``findings`` with the ``probability`` of a secret and the verdict ``is_secret``."""
+def judge_findings(findings: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
+    """``findings`` with the ``probability`` of a secret and the verdict ``is_secret``.
+
+    Without a forest every finding counts as a secret.
+    """
+    if model is None:
+        return findings.select("*", F.lit(1.0).alias("probability"), F.lit(True).alias("is_secret"))
     scored = model.transform(add_features(findings)).withColumn("secret_probability", F.get(vector_to_array("probability"), F.lit(1)))
     return scored.select(*findings.columns, F.col("secret_probability").alias("probability"), (F.col("secret_probability") >= threshold).alias("is_secret"))

@@ -43,7 +43,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, id_column: str = "do
         known, pieces = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in slices(batches, "text"):
             text = pc.fill_null(batch.column("text"), "")
-            words = hash_words(text)
+            # Special strings are matched as written.
+            words = hash_words(text, fold_case=False)
             codes, sample, of = np.unique(words.code, return_index=True, return_inverse=True)
             at = np.searchsorted(known, codes)
             old = np.zeros(len(codes), bool)

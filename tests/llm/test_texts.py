@@ -17,6 +17,17 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "It's <|endoftext|> a<|startoftext|>b  ÉCOLE e\u0301 12345 ΣΑΣ", "x" * 5000, "a\x0bb\x0cc\rd", "日本語 テキスト"]
 
 
+def test_special_strings_count_as_written(docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["<|endoftext|> <|ENDOFTEXT|>", "Word WORD word", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs(list(enumerate(texts))).coalesce(1), path).collect()}
+    assert got == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert count_tokens(docs([(1, "a")]).limit(0), path).count() == 0
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
