@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.plans import analytics, charts, ingest, mart, portal, quality, reports, tracking
+from coursepulse.plans import analytics, charts, deliveries, early_warning, ingest, mart, portal, quality, reports, tracking
 from coursepulse.session import shared_root
 from coursepulse.sources import snapshots
 from coursepulse.sources.tables import PortalTables
@@ -365,6 +365,31 @@ def activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.activity_gaps(_t(spark, tables_dir).user_logs)
 
 
+def activity_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.activity_retention(_t(spark, tables_dir).user_logs)
+
+
+def exam_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tracking.exam_conflicts(_t(spark, tables_dir).user_logs)
+
+
+def early_failure_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return early_warning.early_failure_warning(_t(spark, tables_dir).user_logs)
+
+
+def early_warning_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return early_warning.early_warning_quality(_t(spark, tables_dir).user_logs)
+
+
+def weekly_totals_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.weekly_totals_as_reported(_t(spark, tables_dir).user_logs_csv)
+
+
+def log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return deliveries.log_audit(t.user_logs, t.user_logs_csv)
+
+
 def student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.student_summary(_t(spark, tables_dir).user_logs)
 

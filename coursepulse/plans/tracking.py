@@ -39,6 +39,43 @@ def activity_gaps(logs: DataFrame) -> DataFrame:
                         (newest - last).alias("weeks_since_active"))
 
 
+def activity_retention(logs: DataFrame) -> DataFrame:
+    """How many enrolments that became active in one week are still active later.
+
+    ``start_week, weeks_since_start, enrolments, active, not_returning,
+    retention`` for every week from the start to the newest one logged. Each
+    enrolment is reduced to its set of active weeks, and all that follows works
+    on counts per pair of weeks.
+    """
+    active = logs.where("userid IS NOT NULL AND courseid IS NOT NULL AND num_week IS NOT NULL AND s_all > 0")
+    weeks = active.groupBy("userid", "courseid").agg(F.collect_set("num_week").alias("weeks"))
+    weeks = weeks.select(F.array_min("weeks").alias("start_week"), F.array_max("weeks").alias("last_week"), "weeks")
+    seen = weeks.select("start_week", "last_week", F.explode("weeks").alias("week")).groupBy("start_week", "week").agg(
+        F.count("*").alias("active"), F.count_if(F.col("week") == F.col("last_week")).alias("ended"))
+    size = seen.where("week = start_week").select("start_week", F.col("active").alias("enrolments"))
+    newest = logs.agg(F.max("num_week")).scalar()
+    grid = size.select("start_week", "enrolments", F.explode(F.sequence("start_week", newest)).alias("week"))
+    earlier = Window.partitionBy("start_week").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    gone = F.coalesce(F.sum("ended").over(earlier), F.lit(0))
+    still = F.coalesce("active", F.lit(0))
+    return grid.join(seen, ["start_week", "week"], "left").select(
+        "start_week", (F.col("week") - F.col("start_week")).alias("weeks_since_start"), "enrolments", still.alias("active"),
+        gone.alias("not_returning"), (still / F.col("enrolments")).alias("retention"))
+
+
+def exam_conflicts(logs: DataFrame) -> DataFrame:
+    """Pairs of courses with common students, and how many sit both assessments on one day.
+
+    ``course_a, course_b, common_students, same_day_students`` with the smaller
+    course first. A student's courses meet each other once, with their dates.
+    """
+    taken = logs.where("userid IS NOT NULL AND courseid IS NOT NULL").groupBy("userid", "courseid").agg(F.collect_set("date_vatt").alias("dates"))
+    first, second = taken.toDF("userid", "course_a", "dates_a"), taken.toDF("userid", "course_b", "dates_b")
+    both = first.join(second, "userid").where("course_a < course_b")
+    return both.groupBy("course_a", "course_b").agg(
+        F.count("*").alias("common_students"), F.count_if(F.arrays_overlap("dates_a", "dates_b")).alias("same_day_students"))
+
+
 def student_summary(logs: DataFrame) -> DataFrame:
     """Per student: courses, events, active weeks, grades and busiest course.
 
