@@ -26,6 +26,8 @@ from coursepulse.llm.storage import sent_if_small, settle
 _HASH_BITS = 62
 # Slots that an empty one tries to borrow from; with half of all slots filled, one in 256 finds none.
 _LENDERS = 8
+# Rounds in which the lines of a band meet one of them, before those still apart are compared in pairs.
+_HUB_PASSES = 3
 
 
 def _bound(value: Column, use) -> Column:
@@ -94,36 +96,47 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_c
     sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = settle(banded.join(sizes, "band"))
     candidates = sent_if_small(settle(shared.select("key").distinct()))
-    texts = lines.select("key", "line").join(candidates, "key", "left_semi").dropDuplicates(["key"])
-    shingles = settle(texts.select("key", line_shingles(F.col("line"), width).alias("set")))
+    texts = settle(lines.select("key", "line").join(candidates, "key", "left_semi").dropDuplicates(["key"]))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(shingles.toDF("a", "a_set"), "a").join(shingles.toDF("b", "b_set"), "b"))
-        common = F.size(F.array_intersect("a_set", "b_set"))
-        return settle(both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
-
-    # First every line meets one line of each band, that which shares its bands with most others.
+        # Lines travel, not their sets of hashes, which are eight times as long.
+        both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+        sets = F.struct(line_shingles(F.col("a_line"), width).alias("a"), line_shingles(F.col("b_line"), width).alias("b"))
+
+        def alike(s: Column) -> Column:
+            return _bound(F.size(F.array_intersect(s["a"], s["b"])).cast("long"),
+                          lambda common: 100 * common >= percent * (F.size(s["a"]) + F.size(s["b"]) - common))
+        # Short rows, much work: keep them from being packed into few tasks by their size.
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return settle(both.repartition(tasks).where(_bound(sets, alike)).select("a", "b"))
+
+    # In every band all lines meet one, that which shares its bands with most others. It is then done with,
+    # and a band whose other lines are all linked, or just one, is too.
     central = shared.groupBy("key").agg(F.sum("size").alias("weight"))
-    hubs = shared.join(central, "key").groupBy("band").agg(F.max(F.struct("weight", "key")).alias("hub")).select("band", F.col("hub.key").alias("hub"))
-    met = shared.select("band", "key").join(hubs, "band")
-    first_links = similar(met.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b")).distinct())
-    # ... then the pairs of a band that are still apart and share one of their rarest shingles.
-    parts = connected_components(first_links).withColumnRenamed("node", "key")
-    labelled = met.join(parts, "key", "left").select("band", "hub", "key", F.coalesce("component", "key").alias("part"))
-    hub_parts = labelled.where("key = hub").select("band", F.col("part").alias("hub_part"))
-    labelled = settle(labelled.join(hub_parts, "band"))
-    mixed = labelled.where("part <> hub_part").select("band").distinct()
-    open_lines = labelled.join(mixed, "band", "left_semi")
-    rare = rare_shingles(shingles.join(open_lines.select("key").distinct(), "key", "left_semi"), percent)
-    open_lines = settle(open_lines.join(rare, "key"))
+    left = settle(shared.join(central, "key").select("band", "key", "weight", F.col("key").alias("part")))
+    links = None
+    for _ in range(_HUB_PASSES):
+        hubs = left.groupBy("band").agg(F.max(F.struct("weight", "key", "part")).alias("hub")).select("band", F.col("hub.key").alias("hub"), F.col("hub.part").alias("hub_part"))
+        met = left.join(hubs, "band").where("key <> hub")
+        new = similar(met.where("part <> hub_part").select(F.least("hub", "key").alias("a"), F.greatest("hub", "key").alias("b")).distinct())
+        links = new if links is None else links.unionByName(new)
+        parts = connected_components(links).toDF("key", "component")
+        labelled = settle(met.select("band", "key", "weight").join(parts, "key", "left").select("band", "key", "weight", F.coalesce("component", "key").alias("part")))
+        mixed = labelled.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("band")
+        left = settle(labelled.join(mixed, "band", "left_semi"))
+    # What is left are pairs of a band that are still apart; they must share one of their rarest shingles.
+    sizes = left.groupBy("band", "part").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "part")).alias("main")).select("band", F.col("main.part").alias("main_part"))
+    shingles = texts.join(left.select("key").distinct(), "key", "left_semi").select("key", line_shingles(F.col("line"), width).alias("set"))
+    open_lines = settle(left.join(main, "band").join(rare_shingles(settle(shingles), percent), "key"))
     other = open_lines.select("band", "shingle", F.col("key").alias("other"), F.col("part").alias("other_part"),
                               F.col("n").alias("other_n"), F.col("place").alias("other_place"))
     # Sets that first meet at this shingle have at most this much in common.
-    admitted = (F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) * (100 + percent)
+    admitted = (F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")).cast("long") * (100 + percent)
                 >= percent * (F.col("n") + F.col("other_n")))
-    apart = (open_lines.where("part <> hub_part").join(other, ["band", "shingle"]).where("part <> other_part AND other <> hub")
-             .where("other_part = hub_part OR key < other").where(admitted))
-    links = first_links.unionByName(similar(apart.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()))
+    apart = (open_lines.where("part <> main_part").join(other, ["band", "shingle"]).where("part <> other_part")
+             .where("other_part = main_part OR key < other").where(admitted))
+    links = links.unionByName(similar(apart.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()))
     groups = connected_components(links)
     copied = distinct.where("n > 1").select(F.col("key").alias("node"))
     return copied.join(groups, "node", "full").select(F.col("node").alias("line_key"), F.coalesce("component", "node").alias("component"))
