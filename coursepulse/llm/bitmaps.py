@@ -19,8 +19,8 @@ def bitmap_of(keys: DataFrame, column: str) -> np.ndarray:
     words = slots.groupBy(F.expr("shiftright(slot, 5)").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(slot % 32 AS INT)))").alias("value"))
     out = np.zeros(1 << (_BITS - 5), np.uint32)
-    for row in words.toLocalIterator():
-        out[row["at"]] = row["value"]
+    found = words.toArrow()
+    out[found["at"].to_numpy()] = found["value"].to_numpy()
     return out
 
 

@@ -34,37 +34,31 @@ _SLOTS = 1 << 26
 # Shingles in more texts than this sort last.
 _COMMON = 32
 _ORDERS = 2
-_TOKENS_PER_TASK = 8_000_000
+# Text per range of shingle hashes to count; a shingle stands for about six bytes.
+_BYTES_PER_TASK = 48_000_000
+# Rounds in which the texts that share a shingle meet one of them, before those still apart are compared in pairs.
+_HUB_PASSES = 3
 
 
 def _distinct_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
-    """Per batch: its ids, and for each text the sorted distinct shingle hashes."""
+    """Each batch, and for each of its texts the sorted distinct shingle hashes."""
     for batch in slices(batches, "text"):
         shingles, first = hash_shingles(hash_words(batch.column("text")), size)
-        yield batch.column("id"), [np.unique(shingles[first[d]:first[d + 1]]) for d in range(batch.num_rows)]
+        yield batch, [np.unique(shingles[first[d]:first[d + 1]]) for d in range(batch.num_rows)]
 
 
 def _set_key(tokens: np.ndarray) -> int:
     return int(mix(tokens + np.uint64(len(tokens))).sum(dtype=np.uint64).view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``id, n, set_key`` of every row; equal shingle sets have equal keys."""
-    def run(batches):
-        for ids, sets in _distinct_shingles(batches, size):
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) for s in sets], pa.int64())], ["id", "n", "set_key"])
-    return docs.mapInArrow(run, "id long, n long, set_key long")
-
-
-def _shingle_bitmaps(docs: DataFrame, size: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_bitmaps(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Bitmaps of the shingles found in several texts, and in many texts.
 
     Tasks send the upper hash halves of their shingles packed by hash range;
     each range is counted on its own, and only its bits reach the driver.
     """
-    parts = max(8, total // _TOKENS_PER_TASK)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(8, n_bytes // _BYTES_PER_TASK)
 
     def pack(batches):
         held: list[np.ndarray] = []
@@ -106,9 +100,10 @@ def _shingle_bitmaps(docs: DataFrame, size: int, total: int) -> tuple[np.ndarray
 
     packed = docs.mapInArrow(pack, "part int, tokens binary").repartition(parts, "part")
     bitmaps = np.zeros((2, _SLOTS // 8), np.uint8)
-    for row in packed.mapInArrow(count, "low long, repeated binary, common binary").toLocalIterator():
-        for bitmap, own in zip(bitmaps, (row.repeated, row.common)):
-            bitmap[row.low:row.low + len(own)] |= np.frombuffer(bytes(own), np.uint8)
+    # All ranges together have the fixed size of the bitmaps.
+    for row in packed.mapInArrow(count, "low long, repeated binary, common binary").toArrow().to_pylist():
+        for bitmap, own in zip(bitmaps, (row["repeated"], row["common"])):
+            bitmap[row["low"]:row["low"] + len(own)] |= np.frombuffer(own, np.uint8)
     return bitmaps[0], bitmaps[1]
 
 
@@ -120,74 +115,70 @@ def _classes(tokens: np.ndarray, repeated: np.ndarray, common: np.ndarray) -> np
     return several.astype(np.uint64) + many
 
 
-def _prefixes(docs: DataFrame, size: int, percent: int, bitmaps) -> DataFrame:
-    """Prefix shingles of every text under every order, without those of one text only.
+def _signed_sets(docs: DataFrame, size: int, percent: int, bitmaps) -> DataFrame:
+    """``id, text_key, n, set_key, own, prefixes`` of every row; equal shingle sets have equal keys.
 
-    ``place`` is the shingle's position in the text's sorted set and ``own``
-    the number of shingles that no other text has.
+    ``own`` is the number of shingles that no other text has; they sort first.
+    ``prefixes`` holds the rest of the prefix under every order, or nothing if
+    the text can have no partner.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def run(batches):
-        for _, sets in _distinct_shingles(batches, size):
-            out = [[], [], [], [], [], []]
+        for batch, sets in _distinct_shingles(batches, size):
+            keys, owns, held_lists, lengths, flat = [], [], [0], [0], [np.zeros(0, np.uint64)]
             for tokens in sets:
                 n = len(tokens)
                 reach = n - (percent * n + 99) // 100 + 1
-                if not n:
-                    continue
                 kind = _classes(tokens, *shared.value)
                 own = int((kind == 0).sum())
-                if own >= reach:
-                    continue
-                key = _set_key(tokens)
-                for order in range(_ORDERS):
-                    tie = mix(tokens ^ np.uint64(order)) if order else tokens
-                    rank = (kind << np.uint64(62)) | (tie >> np.uint64(2))
-                    first = np.argsort(rank, kind="stable")[own:reach]
-                    for column, value in zip(out, (np.full(len(first), order, np.int32), tokens[first].view(np.int64),
-                                                   np.full(len(first), key, np.int64), np.full(len(first), n, np.int32),
-                                                   np.arange(own, reach, dtype=np.int32), np.full(len(first), own, np.int32))):
-                        column.append(value)
-            if out[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out],
-                                                 ["ord", "token", "set_key", "n", "place", "own"])
-    return docs.mapInArrow(run, "ord int, token long, set_key long, n int, place int, own int").distinct()
-
-
-def _similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set keys whose sets are similar enough."""
-    wanted = settle(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-
-    # The bitmap lets the scan send few sets; the joins are exact.
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted, "set_key"))
+                keys.append(_set_key(tokens))
+                owns.append(own)
+                if n and own < reach:
+                    for order in range(_ORDERS):
+                        tie = mix(tokens ^ np.uint64(order)) if order else tokens
+                        rank = (kind << np.uint64(62)) | (tie >> np.uint64(2))
+                        flat.append(tokens[np.argsort(rank, kind="stable")[own:reach]])
+                        lengths.append(reach - own)
+                held_lists.append(len(lengths) - 1)
+            tokens = pa.ListArray.from_arrays(np.cumsum(lengths).astype(np.int32), np.concatenate(flat).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
+                 pa.array(owns, pa.int64()), pa.ListArray.from_arrays(np.array(held_lists, np.int32), tokens)],
+                ["id", "text_key", "n", "set_key", "own", "prefixes"])
+    return docs.mapInArrow(run, "id long, text_key long, n long, set_key long, own long, prefixes array<array<long>>")
 
-    def run(batches):
-        for _, sets in _distinct_shingles(batches, size):
-            keys = np.array([_set_key(s) for s in sets], np.int64)
-            found = np.flatnonzero(held(shared.value, keys.view(np.uint64)))
-            if len(found):
-                tokens = [sets[i].view(np.int64) for i in found]
-                flat = pa.ListArray.from_arrays(np.cumsum([0, *map(len, tokens)]).astype(np.int32), np.concatenate(tokens))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[found]), flat], ["set_key", "tokens"])
-    sets = docs.mapInArrow(run, "set_key long, tokens array<long>").dropDuplicates(["set_key"])
-    sets = settle(sets.join(wanted, "set_key", "left_semi"))
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("tokens").alias("a_tokens")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("tokens").alias("b_tokens")), "b"))
-    shared_size = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    union_size = F.size("a_tokens") + F.size("b_tokens") - shared_size
-    return both.where(100 * shared_size >= percent * union_size).select("a", "b")
 
+def _similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set keys that share prefix shingles under every order and whose sets are similar enough."""
+    known = signed.select("set_key", "prefixes")
+    met = pairs.join(known.toDF("a", "a_first"), "a").join(known.toDF("b", "b_first"), "b")
+    for order in range(_ORDERS):
+        met = met.where(F.arrays_overlap(F.get("a_first", F.lit(order)), F.get("b_first", F.lit(order))))
+    pairs = settle(met.select("a", "b"))
+    wanted = settle(signed.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key", "left_semi")
+                    .select("set_key", "text_key"))
+
+    # The bitmap leaves few texts to hash; the joins are exact.
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(wanted, "text_key"))
 
-def _under_all_orders(found: DataFrame) -> DataFrame:
-    """Pairs that share prefix shingles under every order."""
-    pair = found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), F.expr("shiftleft(1, ord)").alias("o"))
-    return pair.groupBy("a", "b").agg(F.bit_or("o").alias("o")).where(F.col("o") == 2**_ORDERS - 1).select("a", "b")
+    def run(batches):
+        chosen = (b.filter(pa.array(held(shared.value, b.column("text_key").to_numpy().view(np.uint64)))) for b in batches)
+        for _, sets in _distinct_shingles(chosen, size):
+            tokens = [s.view(np.int64) for s in sets]
+            flat = pa.ListArray.from_arrays(np.cumsum([0, *map(len, tokens)]).astype(np.int32), np.concatenate(tokens))
+            yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()), flat], ["set_key", "tokens"])
+    sets = docs.mapInArrow(run, "set_key long, tokens array<long>").join(wanted, "set_key", "left_semi")
+    sets = settle(sets.dropDuplicates(["set_key"]))
+    both = sets.toDF("a", "a_tokens").join(pairs, "a").join(sets.toDF("b", "b_tokens"), "b")
+    shared_size = F.size(F.array_intersect("a_tokens", "b_tokens")).cast("long")
+    union_size = F.size("a_tokens") + F.size("b_tokens") - shared_size
+    return settle(both.where(100 * shared_size >= percent * union_size).select("a", "b"))
 
 
 def ngram_jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          size: int = 5, percent: int = 80) -> DataFrame:
-    """``id, n_shingles, component_id`` of every row of ``documents``.
+    """``id, n_shingles, component_id, text_key`` of every row of ``documents``.
 
     Rows link when their sets of distinct ``size``-word shingles (A-Z lower
     case) have a Jaccard similarity of at least ``percent`` / 100.
@@ -195,47 +186,55 @@ def ngram_jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_c
     included. A text with fewer words is one shingle; a NULL or blank text
     has none and links with nothing. Ids are integers; rows with a NULL id
     return a NULL component unless their text links to a row with an id.
+    ``text_key`` is the text's ``xxhash64``, which tells rows of one id apart.
 
-    Links are found in two passes. In the first, each prefix shingle offers
-    only the pairs with its least edited text, which joins large groups of
-    copies without all their pairs. The second compares every remaining pair
-    that the filters admit and that is not yet connected, so no connection
-    between different texts is missed.
+    In the first passes, the texts that share a prefix shingle all meet the
+    least edited of them, which joins large groups of copies without all
+    their pairs. It is then done with, and so are shingles whose texts are
+    all connected. The last pass compares every remaining pair that the
+    filters admit, so no connection between different texts is missed.
     """
-    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = settle(shingle_sets(docs, size))
-    total = rows.agg(F.sum("n")).first()[0] or 0
+    docs = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    rows = settle(_signed_sets(docs, size, percent, _shingle_bitmaps(docs, size)))
     filled = rows.where("n > 0")
-    classes = filled.groupBy("set_key").agg(F.min("id").alias("id"))
-    prefixes = settle(_prefixes(docs, size, percent, _shingle_bitmaps(docs, size, total)))
+    signed = settle(filled.where(F.size("prefixes") > 0).select("set_key", "text_key", "n", "own", "prefixes").dropDuplicates(["set_key"]))
+
+    prefixes = (signed.select("set_key", "n", "own", F.posexplode("prefixes").alias("ord", "tokens"))
+                .select("set_key", "n", "own", "ord", F.posexplode("tokens").alias("after", "token")))
+    x = prefixes.select("ord", "token", F.col("set_key").alias("x"), F.col("n").alias("x_n"), (F.col("own") + F.col("after")).alias("x_place"), F.col("own").alias("x_own"))
+    several = x.groupBy("ord", "token").agg(F.count("*").alias("c")).where("c > 1").select("ord", "token")
+    left = settle(x.join(several, ["ord", "token"], "left_semi").withColumn("x_part", F.col("x")))
 
     # Sets that first meet at this shingle have at most this much in common.
     admitted = (F.least(F.col("x_n") - F.col("x_place"), F.col("y_n") - F.col("y_place")) * (100 + percent)
                 >= percent * (F.col("x_n") + F.col("y_n")))
-    x = prefixes.select("ord", "token", F.col("set_key").alias("x"), F.col("n").alias("x_n"), F.col("place").alias("x_place"))
-
-    hubs = (prefixes.groupBy("ord", "token").agg(F.min(F.struct("own", "set_key", "n", "place")).alias("hub"), F.count("*").alias("c"))
-            .where("c > 1").select("ord", "token", F.col("hub.set_key").alias("y"), F.col("hub.n").alias("y_n"), F.col("hub.place").alias("y_place")))
-    near_hub = settle(_under_all_orders(x.join(hubs, ["ord", "token"]).where("x <> y").where(admitted)))
-    links = settle(_similar_pairs(near_hub, docs, size, percent))
-
-    found = connected_components(links)
-    label = F.coalesce("component", "x")
-    placed = settle(x.join(found.withColumnRenamed("node", "x"), "x", "left").select(*x.columns, label.alias("x_part")))
-    mixed = (placed.groupBy("ord", "token").agg(F.min("x_part").alias("least"), F.max("x_part").alias("most"))
-             .where("least < most").select("ord", "token", "least"))
-    open_rows = placed.join(mixed, ["ord", "token"])
-    other = open_rows.select("ord", "token", *[F.col(c).alias(c.replace("x", "y", 1)) for c in ("x", "x_n", "x_place", "x_part")])
-    apart = (open_rows.where("x_part <> least").join(other, ["ord", "token"])
-             .where("x_part <> y_part AND (y_part = least OR x < y)").where(admitted))
-    rest = settle(_under_all_orders(apart).join(near_hub, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar_pairs(rest, docs, size, percent))
+    pair = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
+    links = None
+    for _ in range(_HUB_PASSES):
+        hubs = left.groupBy("ord", "token").agg(F.min(F.struct("x_own", "x", "x_n", "x_place", "x_part")).alias("hub")).select(
+            "ord", "token", *[F.col(f"hub.{c}").alias(c.replace("x", "y", 1)) for c in ("x", "x_n", "x_place", "x_part")])
+        met = left.join(hubs, ["ord", "token"]).where("x <> y")
+        new = _similar_pairs(met.where("x_part <> y_part").where(admitted).select(*pair).distinct(), signed, docs, size, percent)
+        links = new if links is None else links.unionByName(new)
+        found = connected_components(links).toDF("x", "component")
+        placed = settle(met.select(*[c for c in left.columns if c != "x_part"]).join(found, "x", "left")
+                        .withColumn("x_part", F.coalesce("component", "x")).select(*left.columns))
+        mixed = placed.groupBy("ord", "token").agg(F.min("x_part").alias("least"), F.max("x_part").alias("most")).where("least < most")
+        left = settle(placed.join(mixed, ["ord", "token"], "left_semi"))
+    main = (left.groupBy("ord", "token", "x_part").agg(F.count("*").alias("c")).groupBy("ord", "token")
+            .agg(F.max(F.struct("c", "x_part")).alias("main")).select("ord", "token", F.col("main.x_part").alias("main")))
+    open_rows = left.join(main, ["ord", "token"])
+    other = left.select("ord", "token", *[F.col(c).alias(c.replace("x", "y", 1)) for c in ("x", "x_n", "x_place", "x_part")])
+    apart = (open_rows.where("x_part <> main").join(other, ["ord", "token"])
+             .where("x_part <> y_part AND (y_part = main OR x < y)").where(admitted))
+    links = links.unionByName(_similar_pairs(apart.select(*pair).distinct(), signed, docs, size, percent))
 
+    classes = filled.groupBy("set_key").agg(F.min("id").alias("id"))
     ids = classes.withColumnRenamed("set_key", "a").withColumnRenamed("id", "a_id")
     by_id = links.join(ids, "a").join(ids.toDF("b", "b_id"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     grouped = connected_components(by_id)
     components = classes.join(grouped, classes["id"] == grouped["node"], "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id"))
-    matched = filled.join(components, "set_key").select("id", F.col("n").alias("n_shingles"), "component_id")
-    alone = rows.where("n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"))
+    matched = filled.join(components, "set_key").select("id", F.col("n").alias("n_shingles"), "component_id", "text_key")
+    alone = rows.where("n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"), "text_key")
     return matched.unionByName(alone).withColumnRenamed("id", id_column)
