@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,16 +102,25 @@ def test_near_copies_of_a_line_leave_one(docs):
 
 
 @pytest.mark.parametrize("size", [40, 80, 300])
-def test_bands_find_similar_lines_of_any_length(spark, size):
-    rng = random.Random(size)
-    pairs = []
-    for _ in range(2000):
-        # A tenth of either set is its own: a similarity of 0.82, at which independent values find 99.6 percent.
-        hashes = [rng.getrandbits(62) for _ in range(size + size // 10)]
-        pairs.append((hashes[:size], hashes[size // 10:]))
-    bands = spark.createDataFrame(pairs, "a array<long>, b array<long>").select(*[band_hashes(F.col(c), 12, 5).alias(c) for c in "ab"])
-    found = bands.where(F.exists(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same)).count()
-    assert found >= 0.985 * len(pairs)
+def test_bands_find_similar_lines_of_any_length(size):
+    rng = np.random.default_rng(size)
+    # A tenth of either set is its own: a similarity of 0.82, at which independent values find 99.6 percent.
+    hashes = rng.integers(0, 2**64, (2000, size + size // 10), np.uint64)
+    first = np.arange(2001) * size
+    a, b = (band_hashes(half.ravel(), first, 12, 5) for half in (hashes[:, :size], hashes[:, -size:]))
+    assert (a == b).any(axis=1).mean() >= 0.985
+
+
+def test_rows_that_repeat_an_id_lose_no_text_of_their_own(docs):
+    # Lines made up for this test.
+    a = "the first of two lines, which stands in more than one of these rows"
+    b = "a second line with other words, and nothing else in the table is like it"
+    rows = [(1, a), (2, a), (2, b), (2, f"{b} indeed, of all"), (3, b + "\n" + a)]
+    left = sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs(rows)).collect())
+    assert (1, a) in left and (2, "") in left and (3, "") in [(i, t.strip()) for i, t in left]
+    assert sum(b in t for _, t in left) >= 1
+    null_ids = drop_repeated_lines(docs([(1, b), (2, a)]).withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert {r.text for r in null_ids} == {a, b}
 
 
 def test_best_fit_takes_the_tightest_compatible_sequence():
