@@ -112,7 +112,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, id_column: st
         .withColumnRenamed("id", id_column)
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``documents`` without those that hold a benchmark item (see above)."""
-    leaks = benchmark_overlaps(documents, benchmark, id_column, **options).select(id_column).distinct()
-    return documents.join(leaks, id_column, "left_anti").select(*documents.columns)
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """``documents`` without those that hold a benchmark item (see above).
+
+    Rows are judged by their texts, so repeated and missing ids do not matter.
+    NULL texts stay, and an empty benchmark removes nothing.
+    """
+    key = F.xxhash64(text_column)
+    texts = documents.select(key.alias("_text_key"), F.col(text_column).alias("text"))
+    leaks = benchmark_overlaps(texts, benchmark, "_text_key", "text", **options).select("_text_key").distinct()
+    return documents.join(leaks, key == F.col("_text_key"), "left_anti")

@@ -68,22 +68,48 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kept_by_quality(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that the quality rules reject."""
-    verdicts = quality_rules.quality_verdicts(documents).where("NOT kept").select(F.col("doc_id").alias("_rejected"))
-    return documents.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_rejected")), "left_anti")
+    """``documents`` without those that the quality rules reject.
+
+    Each row is judged by its own text and language, so rows that repeat an id
+    or have none stay or go one by one. NULL and empty texts go.
+    """
+    # The constant keeps a NULL text apart from a NULL language.
+    judged = F.xxhash64("text", F.lit(0), "lang")
+    verdicts = quality_rules.quality_verdicts(documents.select(judged.alias("_judged"), "text", "lang"), "_judged")
+    return documents.join(verdicts.where("NOT kept").select("_judged").distinct(), judged == F.col("_judged"), "left_anti")
 
 
 def with_clusters(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with ``cluster``, the smallest id in their group of near duplicates."""
+    """``documents`` with ``cluster``, the smallest id in their group of near duplicates.
+
+    A text without words, and one of a group without ids, has its own id there.
+    """
     groups = near_duplicates.ngram_jaccard_groups(documents, size=size, percent=percent)
     # All others are the first of their group, so few rows travel to the texts.
-    later = settle(groups.where("doc_id <> component_id").groupBy(F.col("doc_id").alias("_later")).agg(F.min("component_id").alias("_first")))
-    joined = documents.join(sent_if_small(later), F.col("doc_id") == F.col("_later"), "left")
+    later = settle(groups.where("n_shingles > 0 AND NOT doc_id <=> component_id").groupBy(F.col("text_key").alias("_later"))
+                   .agg(F.min("component_id").alias("_first")))
+    joined = documents.join(sent_if_small(later), F.xxhash64("text") == F.col("_later"), "left")
     return joined.select(*documents.columns, F.coalesce("_first", "doc_id").alias("cluster"))
 
 
 def one_per_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document, that of the smallest id, per group of near duplicates."""
-    groups = near_duplicates.ngram_jaccard_groups(documents, size=size, percent=percent)
-    repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_repeat"))
-    return documents.join(repeats, F.col("doc_id") == F.col("_repeat"), "left_anti")
+    """``documents`` with one row per group of near duplicates.
+
+    The row of the smallest id stays; rows without an id come last, and among
+    rows of one id the text's hash decides. Of rows equal in id and text, any
+    one stays. Texts without words are in no group and all stay.
+    """
+    groups = near_duplicates.ngram_jaccard_groups(documents, size=size, percent=percent).where("n_shingles > 0")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "text_key")
+    members = settle(groups.select("group_key", place.alias("place")))
+    first = members.groupBy("group_key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    several = settle(members.join(first, "group_key"))
+    same_row = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_text_key"))
+
+    def rows(places: DataFrame) -> DataFrame:
+        return sent_if_small(settle(places.select(F.col("place.id").alias("_id"), F.col("place.text_key").alias("_text_key")).distinct()))
+    # The first of each group may stand there several times itself.
+    gone = rows(several)
+    firsts = rows(several.where(F.col("place").eqNullSafe(F.col("first"))))
+    once = documents.join(firsts, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.join(gone, same_row, "left_anti").unionByName(once)

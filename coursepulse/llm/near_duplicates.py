@@ -178,7 +178,7 @@ def _similar_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, size: i
 
 def ngram_jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          size: int = 5, percent: int = 80) -> DataFrame:
-    """``id, n_shingles, component_id, text_key`` of every row of ``documents``.
+    """``id, n_shingles, component_id, group_key, text_key`` of every row of ``documents``.
 
     Rows link when their sets of distinct ``size``-word shingles (A-Z lower
     case) have a Jaccard similarity of at least ``percent`` / 100.
@@ -186,7 +186,8 @@ def ngram_jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_c
     included. A text with fewer words is one shingle; a NULL or blank text
     has none and links with nothing. Ids are integers; rows with a NULL id
     return a NULL component unless their text links to a row with an id.
-    ``text_key`` is the text's ``xxhash64``, which tells rows of one id apart.
+    ``group_key`` names the group also where ids repeat or are missing, and
+    ``text_key``, the text's ``xxhash64``, tells rows of one id apart.
 
     In the first passes, the texts that share a prefix shingle all meet the
     least edited of them, which joins large groups of copies without all
@@ -229,12 +230,12 @@ def ngram_jaccard_groups(documents: DataFrame, id_column: str = "doc_id", text_c
              .where("x_part <> y_part AND (y_part = main OR x < y)").where(admitted))
     links = links.unionByName(_similar_pairs(apart.select(*pair).distinct(), signed, docs, size, percent))
 
-    classes = filled.groupBy("set_key").agg(F.min("id").alias("id"))
-    ids = classes.withColumnRenamed("set_key", "a").withColumnRenamed("id", "a_id")
-    by_id = links.join(ids, "a").join(ids.toDF("b", "b_id"), "b").select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    grouped = connected_components(by_id)
-    components = classes.join(grouped, classes["id"] == grouped["node"], "left").select(
-        "set_key", F.coalesce("component", "id").alias("component_id"))
-    matched = filled.join(components, "set_key").select("id", F.col("n").alias("n_shingles"), "component_id", "text_key")
-    alone = rows.where("n = 0").select("id", F.col("n").alias("n_shingles"), F.col("id").alias("component_id"), "text_key")
-    return matched.unionByName(alone).withColumnRenamed("id", id_column)
+    # Groups are those of texts, so rows of one id with different texts stay apart.
+    joined = connected_components(links).toDF("set_key", "group_key")
+    owners = filled.groupBy("set_key").agg(F.min("id").alias("id")).join(joined, "set_key", "left")
+    owners = owners.select("set_key", "id", F.coalesce("group_key", "set_key").alias("group_key"))
+    groups = owners.groupBy("group_key").agg(F.min("id").alias("component_id"))
+    matched = filled.join(owners.join(groups, "group_key").drop("id"), "set_key")
+    result = ["id", F.col("n").alias("n_shingles"), "component_id", "group_key", "text_key"]
+    alone = rows.where("n = 0").withColumn("component_id", F.col("id")).withColumn("group_key", F.lit(None).cast("long"))
+    return matched.select(*result).unionByName(alone.select(*result)).withColumnRenamed("id", id_column)

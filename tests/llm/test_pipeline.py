@@ -4,6 +4,8 @@ import random
 import re
 
 import corpus_pipeline
+from coursepulse.llm import jobs
+from coursepulse.llm.decontamination import remove_contaminated
 
 
 def test_known_documents_survive(spark, tmp_path):
@@ -26,3 +28,21 @@ def test_known_documents_survive(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     text = " ".join(t for r in packed for t in r.texts if t)
     assert sorted(re.findall(r"\S+", text)) == sorted(w for t in kept.values() for w in t.split())
+
+
+def test_rows_that_repeat_an_id_are_judged_one_by_one(spark, docs):
+    # Texts made up for this test.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, c), (None, a), (3, None), (3, "")]
+    left = [(r.doc_id, r.text) for r in jobs.one_per_group(docs(rows)).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, "")], key=str)
+    items = spark.createDataFrame([(1, a)], "item_id long, text string")
+    left = [(r.doc_id, r.text) for r in remove_contaminated(docs(rows), items).collect()]
+    assert sorted(left, key=str) == sorted([(2, b), (2, b), (None, c), (3, None), (3, "")], key=str)
+
+
+def test_stages_take_an_empty_table(docs, spark, tmp_path):
+    spark.createDataFrame([(1, "an item of a few words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    empty = docs([(1, "a")]).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).collect() == []
