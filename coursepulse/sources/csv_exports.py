@@ -35,10 +35,21 @@ _NEXT_FIELD = rf",({_FIELD})"
 SOURCE_COLUMNS = ["file_name", "line_no", "received_at"]
 
 
+def compute(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """``df.select(*columns)``, with every column computed once per row.
+
+    The optimizer copies the expressions behind a column to wherever a later
+    filter or lambda refers to it. For parsed fields, that parses a line anew
+    for each of its fields, and below the step that spreads lines over the
+    cores. It copies nothing out of a generator.
+    """
+    return df.select(F.array(F.struct(*columns)).alias("_row")).select(F.inline_outer("_row"))
+
+
 def clean_line(lines: DataFrame) -> Column:
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^" + BOM, "")) \
         .otherwise(F.col("line"))
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -50,8 +61,8 @@ def records(lines: DataFrame) -> DataFrame:
     cleaned = spread(lines).select(*SOURCE_COLUMNS, clean_line(lines).alias("text"))
     data = cleaned.where((F.col("line_no") != 1) & (F.col("text") != "")
                          & (F.col("text") != HEADER))
-    return data.select(
-        *SOURCE_COLUMNS, "text",
+    return compute(
+        data, *SOURCE_COLUMNS, "text",
         F.col("text").rlike(_RECORD).alias("well_quoted"),
         F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_NEXT_FIELD), 1)
         .alias("fields"))
@@ -77,17 +88,10 @@ def stage_raw(lines: DataFrame) -> DataFrame:
     return split_fields(records(lines)).drop("received_at")
 
 
-_INT_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "int"]
-_DEC_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "double"]
-_DATE_POS = [i for i, (_, k) in enumerate(schemas.USER_LOGS_COLUMNS) if k == "date"]
+_PARSE = {"int": as_int, "double": as_decimal_comma, "date": as_dmy_date}
 _RULE = {"int": "integer", "double": "decimal", "date": "date"}
 
 
-def _parse_all(vals: Column, positions: list[int], parse) -> Column:
-    """``parse`` applied to the fields at ``positions``, as one array."""
-    return F.transform(F.array(*[F.lit(p) for p in positions]), lambda p: parse(vals[p]))
-
-
 def typed_records(lines: DataFrame) -> DataFrame:
     """Every data record, typed, with the reason of its first failure.
 
@@ -96,58 +100,33 @@ def typed_records(lines: DataFrame) -> DataFrame:
     ``decimal``, ``date``) of the first failing field, named in
     ``column_name``. A NULL field never fails.
 
-    Fields are parsed as arrays with one lambda per rule, which keeps the
-    generated code small however many columns share a rule.
+    Each step's columns are computed once, however often later steps refer
+    to them.
     """
     recs = records(lines)
-    shaped = recs.select(
-        *SOURCE_COLUMNS,
-        F.when(~F.col("well_quoted"), F.lit("quote"))
-        .when(F.size("fields") != FIELD_COUNT, F.lit("width")).alias("_shape"),
-        F.when(F.col("well_quoted") & (F.size("fields") == FIELD_COUNT),
-               F.transform("fields", unquote)).alias("_vals"))
-    vals = F.col("_vals")
-    parsed = shaped.select(
-        *SOURCE_COLUMNS, "_shape", "_vals",
-        _parse_all(vals, _INT_POS, as_int).alias("_ints"),
-        _parse_all(vals, _DEC_POS, as_decimal_comma).alias("_decs"),
-        _parse_all(vals, _DATE_POS, as_dmy_date).alias("_dates"))
-    typed_of = {}
-    for arr, positions in (("_ints", _INT_POS), ("_decs", _DEC_POS), ("_dates", _DATE_POS)):
-        for k, pos in enumerate(positions):
-            typed_of[pos] = F.col(arr)[k]
+    whole = F.col("well_quoted") & (F.size("fields") == FIELD_COUNT)
+    shaped = compute(
+        recs, *SOURCE_COLUMNS,
+        F.when(~F.col("well_quoted"), F.lit("quote")).when(~whole, F.lit("width")).alias("_shape"),
+        F.when(whole, F.transform("fields", unquote)).alias("_vals"))
+    texts = [F.col("_vals")[i] for i in range(FIELD_COUNT)]
+    parsed = compute(shaped, *SOURCE_COLUMNS, "_shape", "_vals", *[
+        _PARSE.get(kind, lambda text: text)(text).alias(name)
+        for text, (name, kind) in zip(texts, schemas.USER_LOGS_COLUMNS, strict=True)])
     # The first failing field: a non-NULL text whose typed value is NULL.
-    checks = F.array(*[
-        F.when(vals[pos].isNotNull() & typed_of[pos].isNull(),
-               F.struct(F.lit(_RULE[kind]).alias("reason"), F.lit(name).alias("column_name")))
-        for pos, (name, kind) in enumerate(schemas.USER_LOGS_COLUMNS) if pos in typed_of])
-    first_bad = F.get(F.filter(checks, lambda c: c.isNotNull()), 0)
-    out = []
-    for pos, (name, kind) in enumerate(schemas.USER_LOGS_COLUMNS):
-        out.append((typed_of[pos] if pos in typed_of else vals[pos]).alias(name))
-    checked = parsed.select(*SOURCE_COLUMNS, *out, "_shape", first_bad.alias("_first"))
-    return checked.select(
-        *SOURCE_COLUMNS, *schemas.USER_LOGS_NAMES,
-        F.coalesce(F.col("_shape"), F.col("_first.reason")).alias("reason"),
-        F.when(F.col("_shape").isNull(), F.col("_first.column_name")).alias("column_name"))
-
-
-def rows_where(df: DataFrame, columns: list[str], condition: str) -> DataFrame:
-    """``columns`` of the rows where boolean expression ``condition`` holds.
-
-    Filtering through a generator keeps the optimizer from copying the
-    parsing expressions behind ``columns`` into the filter condition, where
-    they would be evaluated again for every reference.
-    """
-    entry = F.struct(*[F.col(c) for c in columns], F.expr(condition).alias("_keep"))
-    kept = df.select(F.inline(F.filter(F.array(entry), lambda e: e["_keep"])))
-    return kept.select(*columns)
+    first_bad = F.coalesce(*[
+        F.when(text.isNotNull() & F.col(name).isNull(), F.lit(i))
+        for i, (text, (name, kind)) in enumerate(zip(texts, schemas.USER_LOGS_COLUMNS, strict=True)) if kind in _PARSE])
+    rules = F.array(*[F.lit(_RULE.get(kind)) for _, kind in schemas.USER_LOGS_COLUMNS])
+    names = F.array(*[F.lit(name) for name in schemas.USER_LOGS_NAMES])
+    return compute(
+        parsed.withColumn("_first", first_bad), *SOURCE_COLUMNS, *schemas.USER_LOGS_NAMES,
+        F.coalesce("_shape", F.get(rules, "_first")).alias("reason"), F.get(names, "_first").alias("column_name"))
 
 
 def line_errors(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, reason, column_name`` of every bad record."""
-    return rows_where(typed_records(lines), ["file_name", "line_no", "reason", "column_name"],
-                      "reason IS NOT NULL")
+    return typed_records(lines).where("reason IS NOT NULL").select("file_name", "line_no", "reason", "column_name")
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
@@ -189,7 +168,7 @@ def accepted_records(lines: DataFrame, keep_source: bool = False, rejected: Data
     large export in between would fill the executors' disks.
     """
     typed = typed_records(lines)
-    bad = rows_where(typed, ["file_name"], "reason IS NOT NULL").distinct() if rejected is None else rejected.select("file_name")
+    bad = typed.where("reason IS NOT NULL").select("file_name").distinct() if rejected is None else rejected.select("file_name")
     good = typed.join(bad, ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES
     return good.select(*cols)

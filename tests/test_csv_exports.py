@@ -91,3 +91,10 @@ def test_append_writes_accepted_rows_and_rejected_files(spark, sf001, tmp_path):
     rejected = spark.read.parquet(report.rejected).collect()
     assert {r["file_name"] for r in rejected} == \
         {r["file_name"] for r in csv_exports.line_errors(lines).collect()}
+
+
+def test_filters_on_parsed_fields_do_not_parse_again(spark, sf001):
+    lines = PortalTables(spark, sf001).user_logs_csv
+    kept = csv_exports.typed_records(lines).where("userid IS NOT NULL AND num_week > 6 AND reason IS NULL")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
