@@ -86,3 +86,12 @@ def test_repeated_batches_late_and_doubled_files(spark, sf001, tmp_path):
     wanted = exports.csv_exports.accepted_records(lines.where(F.col("file_name").isin(names[:3]))).count()
     assert exports.typed_rows(spark, folders["typed"]).count() == wanted
     assert exports.latest(spark, folders["weekly"]).agg(F.sum("rows")).first()[0] == wanted
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Header lines alone, one file each.
+    rows = [(f"f{i}.csv", 1, exports.csv_exports.HEADER) for i in range(20)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").withColumn("received_at", F.lit("2024-03-01").cast("timestamp_ntz"))
+    lines.repartitionByRange(20, "file_name").write.parquet(f"{tmp_path}/landing")
+    exports.start_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/typed", f"{tmp_path}/files", f"{tmp_path}/ck").awaitTermination()
+    assert exports.seen_files(spark, f"{tmp_path}/files").agg(F.count("*"), F.count_distinct("batch_id")).first()[:] == (20, 1)
