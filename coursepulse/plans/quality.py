@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coursepulse import schemas
 from coursepulse.functions.parsing import as_decimal_comma, as_dmy_date, as_int, strict
@@ -35,7 +36,14 @@ def log_key_violations(logs: DataFrame) -> DataFrame:
 
 
 def distinct_user_logs(logs: DataFrame) -> DataFrame:
-    return logs.distinct()
+    """Every distinct row once.
+
+    Few rows are copies, so comparing them before the shuffle would only fill
+    the memory of each scanning task. Copies meet by all columns but the
+    fractional ones, of which equal values can differ in their bits.
+    """
+    exact = [f.name for f in logs.schema.fields if f.dataType != T.DoubleType()]
+    return logs.repartition(*exact).distinct()
 
 
 def department_key_check(departments: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.plans import quality, reports
+from coursepulse.sources.tables import PortalTables
 
 
 def _legacy(spark, **over):
@@ -70,3 +71,12 @@ def test_decoded_assessment(spark):
     r = reports.decode_log_labels(df).first()
     assert r["assessment"] == "зачет с оценкой"
     assert r["education_level"] == "не определено" and r["kurs_name"] is None
+
+
+def test_distinct_rows_are_compared_after_the_shuffle_only(spark, sf001):
+    logs = PortalTables(spark, sf001).user_logs.where("userid % 100 = 1")
+    twice = logs.withColumn("s_all_avg", F.lit(0.0)).unionByName(logs.withColumn("s_all_avg", F.lit(-0.0)))
+    kept = quality.distinct_user_logs(twice)
+    assert kept.count() == logs.drop("s_all_avg").distinct().count()
+    plan = quality.distinct_user_logs(PortalTables(spark, sf001).user_logs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
