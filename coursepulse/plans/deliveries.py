@@ -19,9 +19,10 @@ def weekly_totals_as_reported(lines: DataFrame) -> DataFrame:
     summed up over the days these give the totals, so no day is computed anew.
     Weeks and days are few, whatever the exports hold.
     """
-    rejected = reuse(csv_exports.rejected_files(lines))
+    typed = csv_exports.parsed_once(lines)
+    rejected = reuse(csv_exports.rejected_files(typed))
     days = reuse(lines.join(rejected, "file_name", "left_anti").select(F.to_date("received_at").alias("as_of")).distinct())
-    records = csv_exports.accepted_records(lines, keep_source=True, rejected=rejected).dropna(subset=RECORD_KEY)
+    records = csv_exports.without_files(typed, rejected, keep_source=True).dropna(subset=RECORD_KEY)
     last = F.max(F.struct("received_at", "file_name", "line_no", "s_all"))
     states = records.groupBy(*RECORD_KEY, F.to_date("received_at").alias("as_of")).agg(last["s_all"].alias("events"))
     before = Window.partitionBy(*RECORD_KEY).orderBy("as_of")

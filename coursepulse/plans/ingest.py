@@ -63,6 +63,8 @@ def append_user_logs_csv(lines: DataFrame, target: str, rejected: str) -> LoadRe
     ``rejected`` for the senders to fix. Nothing of a rejected file reaches
     the target.
     """
-    csv_exports.rejected_files(lines).write.mode("append").parquet(rejected)
-    csv_exports.accepted_records(lines).write.mode("append").parquet(target)
+    typed = csv_exports.parsed_once(lines)
+    bad = csv_exports.rejected_files(typed)
+    bad.write.mode("append").parquet(rejected)
+    csv_exports.without_files(typed, bad).write.mode("append").parquet(target)
     return LoadReport(target, rejected)

@@ -57,9 +57,10 @@ def load_portal_files(spark: SparkSession, folder: str, store: str) -> DataFrame
     earlier = _loads(spark, store, "files")
     if earlier is not None:
         lines = lines.join(earlier.where("NOT rejected").select("file_name").distinct(), "file_name", "left_anti")
-    files = reuse(csv_exports.file_reports(lines))
+    typed = csv_exports.parsed_once(lines)
+    files = reuse(csv_exports.file_reports(lines, typed))
     target = snapshots.new_version(spark, f"{store}/exports")
-    accepted = csv_exports.accepted_records(lines, keep_source=True, rejected=files.where("rejected"))
+    accepted = csv_exports.without_files(typed, files.where("rejected"), keep_source=True)
     accepted.write.mode("overwrite").parquet(f"{target}/rows")
     rows = spark.read.parquet(f"{target}/rows")
     rows.where(" OR ".join(f"{c} IS NULL" for c in ingest.RECORD_KEY)).write.mode("overwrite").parquet(f"{target}/set_aside")

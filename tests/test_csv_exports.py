@@ -8,6 +8,7 @@ from coursepulse import schemas
 from coursepulse.plans import ingest
 from coursepulse.sources import csv_exports
 from coursepulse.sources.tables import PortalTables
+from coursepulse.streaming import exports
 
 HEADER = csv_oracle.HEADER
 
@@ -98,3 +99,16 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, sf001):
     kept = csv_exports.typed_records(lines).where("userid IS NOT NULL AND num_week > 6 AND reason IS NULL")
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all(") == 1
+
+
+def test_lines_are_parsed_once_for_judging_and_loading(spark, tmp_path, monkeypatch):
+    lines = _lines(spark, {"a.csv": [HEADER, _row()], "bad.csv": [HEADER, _row(s_all="x")]})
+    parses = []
+    parse = csv_exports.typed_records
+    monkeypatch.setattr(csv_exports, "typed_records", lambda df: parses.append(1) or parse(df))
+    exports.ingest_batch(lines, 0, f"{tmp_path}/typed", f"{tmp_path}/files")
+    assert [r["file_name"] for r in exports.typed_rows(spark, f"{tmp_path}/typed").collect()] == ["a.csv"]
+    assert len(parses) == 1
+    loaded = csv_exports.accepted_records(lines, keep_source=True)
+    assert [r["file_name"] for r in loaded.collect()] == ["a.csv"]
+    assert "regexp_extract_all" not in loaded._jdf.queryExecution().toString()
