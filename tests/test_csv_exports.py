@@ -4,7 +4,10 @@ import datetime as dt
 
 import csv_oracle
 from compare import normalized_rows
+from pyspark.sql import functions as F
+
 from coursepulse import schemas
+from coursepulse.operators.relational import spread
 from coursepulse.plans import ingest
 from coursepulse.sources import csv_exports
 from coursepulse.sources.tables import PortalTables
@@ -112,3 +115,10 @@ def test_lines_are_parsed_once_for_judging_and_loading(spark, tmp_path, monkeypa
     loaded = csv_exports.accepted_records(lines, keep_source=True)
     assert [r["file_name"] for r in loaded.collect()] == ["a.csv"]
     assert "regexp_extract_all" not in loaded._jdf.queryExecution().toString()
+
+
+def test_parsing_is_spread_over_all_tasks(spark):
+    # One full partition and many empty ones, like a file with a single row group.
+    uneven = spark.range(0, 8000, 1, 1).union(spark.range(0, 0, 1, 40))
+    rows = [r["count"] for r in spread(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) >= spark.sparkContext.defaultParallelism and max(rows) < 2 * 8000 / len(rows)
