@@ -58,8 +58,9 @@ def records(lines: DataFrame) -> DataFrame:
 
     Adds ``text`` (the cleaned line), ``well_quoted`` and ``fields``: the
     field texts as written, quotes included (NULL entries never occur).
+    Parsing costs CPU time, so the lines should be spread over the cores before.
     """
-    cleaned = spread(lines).select(*SOURCE_COLUMNS, clean_line(lines).alias("text"))
+    cleaned = lines.select(*SOURCE_COLUMNS, clean_line(lines).alias("text"))
     data = cleaned.where((F.col("line_no") != 1) & (F.col("text") != "")
                          & (F.col("text") != HEADER))
     return compute(
@@ -86,7 +87,7 @@ def split_fields(recs: DataFrame) -> DataFrame:
 
 def stage_raw(lines: DataFrame) -> DataFrame:
     """``file_name, line_no`` and the 22 columns as untyped text."""
-    return split_fields(records(lines)).drop("received_at")
+    return split_fields(records(spread(lines))).drop("received_at")
 
 
 _PARSE = {"int": as_int, "double": as_decimal_comma, "date": as_dmy_date}
@@ -127,12 +128,12 @@ def typed_records(lines: DataFrame) -> DataFrame:
 
 def parsed_once(lines: DataFrame) -> DataFrame:
     """``typed_records``, computed now and stored, for use in several plans."""
-    return store_once(typed_records(lines), "parsed-exports")
+    return store_once(typed_records(spread(lines)), "parsed-exports")
 
 
 def line_errors(lines: DataFrame) -> DataFrame:
     """``file_name, line_no, reason, column_name`` of every bad record."""
-    return bad_records(typed_records(lines))
+    return bad_records(typed_records(spread(lines)))
 
 
 def bad_records(typed: DataFrame) -> DataFrame:

@@ -122,3 +122,16 @@ def test_parsing_is_spread_over_all_tasks(spark):
     uneven = spark.range(0, 8000, 1, 1).union(spark.range(0, 0, 1, 40))
     rows = [r["count"] for r in spread(uneven).groupBy(F.spark_partition_id()).count().collect()]
     assert len(rows) >= spark.sparkContext.defaultParallelism and max(rows) < 2 * 8000 / len(rows)
+
+
+def test_lines_spread_by_key_are_compared_without_another_shuffle(spark):
+    # Made-up lines, the first of which arrived twice.
+    lines = _lines(spark, {"a.csv": [HEADER, _row()]}).union(_lines(spark, {"a.csv": [HEADER]}))
+    once = spread(lines, "line_no", "file_name").dropDuplicates(["line_no", "file_name"])
+    assert once.count() == 2
+    assert once._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+
+
+def test_files_of_a_batch_are_not_listed_by_a_task_each(spark, tmp_path):
+    exports.export_lines(spark, str(tmp_path))
+    assert int(spark.conf.get(exports.LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
