@@ -49,8 +49,9 @@ def log_audit(logs: DataFrame, lines: DataFrame) -> DataFrame:
     exported = latest_export_rows(lines).select(*RECORD_KEY, F.struct(*values).alias("sent"), "file_name", "line_no")
     held = logs.dropna(subset=RECORD_KEY).select(*RECORD_KEY, F.struct(*values).alias("held"))
     both = held.join(exported, RECORD_KEY, "full")
-    keys = both.groupBy(*RECORD_KEY).agg(
-        F.count("held").alias("log_rows"), F.max("file_name").alias("file_name"), F.max("line_no").alias("line_no"),
+    # A key has one export record at most, so its place only splits keys from each other, and needs no sort as a text maximum does.
+    keys = both.groupBy(*RECORD_KEY, "file_name", "line_no").agg(
+        F.count("held").alias("log_rows"),
         F.bool_or(F.col("held").eqNullSafe(F.col("sent"))).alias("agrees"))
     problem = F.when(F.col("log_rows") == 0, "not_loaded").when(F.col("file_name").isNull(), "not_exported").when(~F.col("agrees"), "differs")
     return keys.select(*RECORD_KEY, problem.alias("problem"), "log_rows", "file_name", "line_no").where("problem IS NOT NULL")

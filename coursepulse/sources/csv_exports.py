@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coursepulse import schemas
 from coursepulse.functions.parsing import as_decimal_comma, as_dmy_date, as_int
-from coursepulse.operators.relational import spread, store_once
+from coursepulse.operators.relational import broadcast_if_few, spread, store_once
 
 HEADER = ",".join(schemas.USER_LOGS_NAMES)
 FIELD_COUNT = len(schemas.USER_LOGS_NAMES)
@@ -176,9 +176,9 @@ def accepted_records(lines: DataFrame, keep_source: bool = False) -> DataFrame:
 def without_files(typed: DataFrame, rejected: DataFrame, keep_source: bool = False) -> DataFrame:
     """The typed records of all files but the ``rejected`` ones.
 
-    Adaptive execution broadcasts the rejected names once their measured size
-    is small, and otherwise shuffle-joins them with skewed files split.
+    The names are counted first: if they are few, as usual, the records stay
+    where they are instead of being shuffled by file.
     """
-    good = typed.join(rejected.select("file_name"), ["file_name"], "left_anti")
+    good = typed.join(broadcast_if_few(rejected.select("file_name")), ["file_name"], "left_anti")
     cols = (SOURCE_COLUMNS if keep_source else []) + schemas.USER_LOGS_NAMES
     return good.select(*cols)

@@ -49,6 +49,12 @@ def test_audit_of_loaded_logs(spark, sf001):
     assert [r.problem for r in deliveries.log_audit(rest, lines).collect()] == ["not_loaded"]
 
 
+def test_audit_sorts_no_rows_to_count_them(spark, sf001):
+    plan = jobs.log_audit(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Only the export records are reduced by sorting, before and after their shuffle.
+    assert plan.count("SortAggregate") == 2
+
+
 def test_held_out_failures_are_told_from_passes(spark, data_root):
     quality = sorted(jobs.early_warning_quality(spark, f"{data_root}/sf0.1").collect())
     assert quality[-1].failing > 20 and quality[-1].told_apart > 0.6
