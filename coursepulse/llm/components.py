@@ -2,9 +2,9 @@
 
 Every step replaces edges by edges to smaller ids until each node points at
 the smallest id of its component (large-star and small-star, Kiveris et al.,
-"Connected Components in MapReduce and Beyond"). No node's neighbours are
-gathered in one row, so a hub with a third of all nodes is only a skewed join
-key, which adaptive execution splits.
+"Connected Components in MapReduce and Beyond"). A step shuffles the edges
+once by their first end, and groups and joins them where they lie. Its rows
+are pairs of ids, and no node's neighbours are gathered in one row.
 """
 
 from __future__ import annotations
@@ -15,22 +15,20 @@ from pyspark.sql import functions as F
 from coursepulse.llm.storage import settle
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = both.groupBy("a").agg(F.min("b").alias("m"))
-    lowest = lowest.select("a", F.least("a", "m").alias("m"))
-    return (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """The distinct ``a, b`` with ``low`` and ``high``, the least and greatest ``b`` of each ``a``."""
+    dealt = edges.repartition("a").distinct()
+    return dealt.join(dealt.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")), "a")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(lowest.select("a", F.col("m").alias("b")))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("edge")).select("edge.*")
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _contracted(around: DataFrame) -> DataFrame:
+    """One large-star and one small-star step."""
+    large = around.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+    return _with_lowest(large).select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,13 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     undirected; loops, repeats and NULL ends are ignored. An empty input
     gives an empty result.
     """
-    edges = settle(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = _state(edges)
-    while state[0]:
-        edges = settle(_small_star(_large_star(edges).distinct()).distinct())
-        now = _state(edges)
-        if now == state:
-            break
-        state = now
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    around = settle(_with_lowest(_both_ways(edges.where("a <> b"))))
+    # Done when every node with a smaller neighbour has no other.
+    while not around.where("low < a AND low < high").isEmpty():
+        around = settle(_with_lowest(_both_ways(_contracted(around))))
+    return around.where("b = low").select(F.col("a").alias("node"), F.least("a", "low").alias("component"))

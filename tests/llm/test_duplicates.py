@@ -72,6 +72,17 @@ def test_components_of_paths_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
 
 
+def test_stars_are_joined_in_one_step(spark):
+    context = spark.sparkContext
+    edges = spark.createDataFrame([(3, i) for i in range(4, 60)] + [(100, i) for i in range(101, 140)], "a long, b long")
+    context.setJobGroup("stars", "components of stars")
+    try:
+        assert connected_components(edges).where("component = 3").count() == 57
+        assert len(context.statusTracker().getJobIdsForGroup("stars")) <= 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_repeated_lines_go_and_others_stay(docs):
     line = "a line that is long enough to be compared with all of the other lines in here and goes on for some more words than that"
     near = line.replace("compared", "matched")
