@@ -34,8 +34,8 @@ _SLOTS = 1 << 26
 # Shingles in more texts than this sort last.
 _COMMON = 32
 _ORDERS = 2
-# Text per range of shingle hashes to count; a shingle stands for about six bytes.
-_BYTES_PER_TASK = 48_000_000
+# Text per range of shingle hashes to count; a shingle stands for about six bytes, and counting it takes about thirty.
+_BYTES_PER_TASK = 24_000_000
 # Rounds in which the texts that share a shingle meet one of them, before those still apart are compared in pairs.
 _HUB_PASSES = 3
 

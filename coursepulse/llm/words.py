@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-_SEGMENT_BYTES = 2 << 20
+_SEGMENT_BYTES = 256 << 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -119,7 +119,7 @@ def hash_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``most_bytes`` of text at most."""
     for batch in batches:
         if not batch.num_rows:

@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from coursepulse.llm.components import connected_components
 from coursepulse.llm.line_dedup import band_hashes, drop_repeated_lines
 from coursepulse.llm.near_duplicates import ngram_jaccard_groups
 from coursepulse.llm.packing import best_fit, pack_documents, packed_sequences
+from coursepulse.llm.words import hash_words, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,6 +86,16 @@ def test_stars_are_joined_in_one_step(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_hashing_words_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 50] * 16_000})
+    tracemalloc.start()
+    try:
+        assert sum(len(hash_words(part.column("text")).code) for part in slices([batch], "text")) == 16_000 * 250
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_lines_go_and_others_stay(docs):
     line = "a line that is long enough to be compared with all of the other lines in here and goes on for some more words than that"
     near = line.replace("compared", "matched")
